@@ -49,16 +49,16 @@ def load_raw(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 class RetailRun:
     """One full batch run over the change logs: bronze, checked, silver and quarantine.
 
-    ``now`` is the run clock used by time rules and as ``quarantined_at``; ``ingested_at`` stamps
-    bronze rows (the current time unless given). ``specs`` may override an entity, e.g. to
-    redact a column before fingerprinting.
+    ``now`` is the run clock: it bounds the time rules, stamps ``quarantined_at`` and, unless
+    ``ingested_at`` is given, stamps bronze rows as ``_ingested_at``. ``specs`` may override an
+    entity, e.g. to redact a column before fingerprinting.
     """
 
     def __init__(
         self,
         raw: Mapping[str, DataFrame],
         now: datetime | str | Column | None = DEFAULT_NOW,
-        ingested_at: datetime | str | None = None,
+        ingested_at: datetime | str | Column | None = None,
         specs: Mapping[str, EntitySpec] | None = None,
         max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     ):
@@ -82,7 +82,8 @@ class RetailRun:
     def bronze(self, entity: str) -> DataFrame:
         if entity not in self._bronze:
             rows = appended_rows(self.raw[entity], self.max_broadcast_rows)
-            self._bronze[entity] = with_lineage(rows, f"raw_{entity}", self.ingested_at)
+            at = self.now if self.ingested_at is None else self.ingested_at
+            self._bronze[entity] = with_lineage(rows, f"raw_{entity}", at)
         return self._bronze[entity]
 
     def curated(self, entity: str) -> Curation:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -123,8 +123,13 @@ def commit_summary(log: DataFrame) -> DataFrame:
 
 
 def with_lineage(df: DataFrame, source_table: str, ingested_at=None) -> DataFrame:
-    """Add ``_source_table`` and ``_ingested_at`` (the run's clock unless given)."""
-    at = F.current_timestamp() if ingested_at is None else F.lit(ingested_at).cast("timestamp")
+    """Add ``_source_table`` and ``_ingested_at``: the given run clock, else the current time."""
+    if ingested_at is None:
+        at = F.current_timestamp()
+    elif isinstance(ingested_at, Column):
+        at = ingested_at.cast("timestamp")
+    else:
+        at = F.lit(ingested_at).cast("timestamp")
     return df.withColumns({"_source_table": F.lit(source_table), "_ingested_at": at})
 
 

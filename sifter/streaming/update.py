@@ -27,12 +27,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sifter.operators.quality import count_violations, enforce, rule_counts
+from sifter.operators.relational import broadcast_if_small
 from sifter.plans import monitoring, reports
 from sifter.plans.entities import SPECS, UPDATE_ORDER, EntitySpec, check_entity, current_rows, rejects, valid_versions
 from sifter.plans.retail import DEFAULT_NOW, clock
 from sifter.session import ensure_utc
 from sifter.sources import store
 from sifter.sources.changelog import RAW_SCHEMAS, ChangeFeed, appended_rows, with_lineage
+from sifter.streaming.changes import recoverable_orphans, supplier_warning_drift, touched_dates
 
 QUARANTINE_SCHEMA = T.StructType(
     [
@@ -109,19 +111,19 @@ def _run_available(query) -> None:
         raise query.exception()
 
 
-def ingest(spark: SparkSession, feed: ChangeFeed, layout: Layout) -> None:
+def ingest(spark: SparkSession, feed: ChangeFeed, layout: Layout, now: Column | None = None) -> None:
     """Copy newly appended commits of a change feed, uncleaned, into bronze with lineage.
 
     The source is read as a file stream with its declared schema; each micro-batch drops the
     commits that hold an update or delete row (a commit's rows arrive together in one delivery),
-    adds ``_source_table`` and ``_ingested_at`` (the micro-batch's clock) and overwrites its own
-    batch folder, so a replay after a failure adds nothing twice.
+    adds ``_source_table`` and ``_ingested_at`` (the run clock ``now``, else the micro-batch's
+    current time) and overwrites its own batch folder, so a replay adds nothing twice.
     """
     target = layout.bronze(feed.entity)
     source_table = feed.table
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = with_lineage(appended_rows(batch), source_table)
+        rows = with_lineage(appended_rows(batch), source_table, now)
         store.write_batch(rows, target, batch_id)
 
     stream = (
@@ -216,15 +218,44 @@ def publish(spark: SparkSession, df: DataFrame, table: str, version: int, gates:
     return store.read_version(spark, table, version)
 
 
-def refresh_reports(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]:
-    """Recompute the sales and data-quality reports from the stored silver, bronze and quarantine."""
+def franchise_daily_touched(
+    spark: SparkSession, layout: Layout, before: Mapping[str, int | None]
+) -> DataFrame | None:
+    """The shop-day report with only the sale dates touched since ``before`` recomputed.
+
+    ``before`` holds the silver versions of transactions and franchises the stored report was
+    built from. Untouched dates keep their stored rows; touched dates are recomputed from the
+    current silver tables. None when there is no stored report or snapshot to start from.
+    """
+    previous = store.read_latest(spark, layout.gold("franchise_daily"))
+    if previous is None or before.get("transactions") is None or before.get("franchises") is None:
+        return None
+    tx, fr = read_silver(spark, layout, "transactions"), read_silver(spark, layout, "franchises")
+    before_tx = store.read_version(spark, layout.silver("transactions"), before["transactions"])
+    before_fr = store.read_version(spark, layout.silver("franchises"), before["franchises"])
+    dates = broadcast_if_small(touched_dates(before_tx, tx, before_fr, fr))
+    fresh = reports.franchise_daily(tx.join(dates, on="txn_date", how="left_semi"), fr, gate=False)
+    kept = previous.join(dates.withColumnRenamed("txn_date", "sales_date"), on="sales_date", how="left_anti")
+    return kept.unionByName(fresh)
+
+
+def refresh_reports(
+    spark: SparkSession, layout: Layout, touched_since: Mapping[str, int | None] | None = None
+) -> dict[str, DataFrame]:
+    """Recompute the sales and data-quality reports from the stored silver, bronze and quarantine.
+
+    With ``touched_since`` (silver versions at the previous refresh) the shop-day report is
+    refreshed by rewriting only the sale dates touched since then.
+    """
     silver = silver_tables(spark, layout)
     tx, fr, sup = silver["transactions"], silver["franchises"], silver["suppliers"]
     version = max(store.next_version(spark, layout.gold(r)) for r in SALES_REPORTS + DQ_REPORTS)
     out: dict[str, DataFrame] = {}
+    daily = franchise_daily_touched(spark, layout, touched_since) if touched_since else None
+    if daily is None:
+        daily = reports.franchise_daily(tx, fr, gate=False)
     out["franchise_daily"] = publish(
-        spark, reports.franchise_daily(tx, fr, gate=False), layout.gold("franchise_daily"), version,
-        reports.franchise_daily_gates(),
+        spark, daily, layout.gold("franchise_daily"), version, reports.franchise_daily_gates()
     )
     out["franchise_performance"] = publish(
         spark,
@@ -280,20 +311,23 @@ def run_update(
     feeds: Mapping[str, ChangeFeed],
     root: str,
     now: datetime | str | Column | None = DEFAULT_NOW,
+    touched_dates_only: bool = False,
 ) -> DataFrame:
     """One triggered update of all seventeen datasets under ``root``, in dependency order.
 
     Returns (dataset, layer, records). Running it again with no new commits changes no count;
-    a stopped run restarts from the checkpoints and finishes with the same result.
+    a stopped run restarts from the checkpoints and finishes with the same result. With
+    ``touched_dates_only`` the shop-day report rewrites only the sale dates this update touched.
     """
     ensure_utc(spark)
     layout = Layout(root)
     clock_col = clock(now)
+    before = {e: store.latest_version(spark, layout.silver(e)) for e in ("transactions", "franchises")}
     for entity in UPDATE_ORDER:
-        ingest(spark, feeds[entity], layout)
+        ingest(spark, feeds[entity], layout, clock_col)
     for entity in UPDATE_ORDER:
         curate(spark, SPECS[entity], layout, clock_col)
-    refresh_reports(spark, layout)
+    refresh_reports(spark, layout, before if touched_dates_only else None)
     return dataset_counts(spark, layout)
 
 
@@ -311,3 +345,18 @@ def full_refresh(
     if store.exists(spark, new_root):
         raise ValueError(f"full refresh needs a new root; {new_root} exists")
     return run_update(spark, feeds, new_root, now)
+
+
+def orphans_after_update(spark: SparkSession, layout: Layout) -> DataFrame:
+    """Quarantined sales of a root that its current silver shops and customers would now accept."""
+    return recoverable_orphans(
+        read_quarantine(spark, layout),
+        read_silver(spark, layout, "transactions"),
+        read_silver(spark, layout, "franchises"),
+        read_silver(spark, layout, "customers"),
+    )
+
+
+def drift_after_update(spark: SparkSession, layout: Layout) -> DataFrame:
+    """Silver shops of a root whose stored supplier warning disagrees with current suppliers."""
+    return supplier_warning_drift(read_silver(spark, layout, "franchises"), read_silver(spark, layout, "suppliers"))
