@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,11 +20,17 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
 
-    The check runs a count over ``df`` (cheap for a stored dimension or a per-commit summary); it
-    is the proof that the broadcast side is bounded. Pass ``max_rows=0`` to never broadcast.
+    The row count is the proof that the broadcast side is bounded. A side that passes the check
+    is kept cached (it is small by then), so the join reuses the rows the check computed instead
+    of computing them again; a lost executor only means recomputing it from its lineage. Pass
+    ``max_rows=0`` to never broadcast.
     """
-    if max_rows > 0 and df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
+    if max_rows <= 0:
+        return df
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if cached.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(cached)
+    cached.unpersist()
     return df
 
 

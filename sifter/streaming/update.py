@@ -18,7 +18,9 @@ Folder layout under ``root``::
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -26,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sifter.operators.quality import count_violations, enforce, rule_counts
+from sifter.operators.quality import ExpectationFailed, count_violations, gated, rule_counts
 from sifter.operators.relational import broadcast_if_small
 from sifter.plans import monitoring, reports
 from sifter.plans.entities import SPECS, UPDATE_ORDER, EntitySpec, check_entity, current_rows, rejects, valid_versions
@@ -105,14 +107,27 @@ class Layout:
         return f"{self.root}/gold/{report}"
 
 
-def _run_available(query) -> None:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+def _await_all(queries) -> None:
+    """Wait until every available-now query has processed its input and stopped."""
+    errors = []
+    for query in queries:
+        query.awaitTermination()
+        if query.exception() is not None:
+            errors.append(query.exception())
+    if errors:
+        raise errors[0]
 
 
-def ingest(spark: SparkSession, feed: ChangeFeed, layout: Layout, now: Column | None = None) -> None:
-    """Copy newly appended commits of a change feed, uncleaned, into bronze with lineage.
+def update_waves(entities=UPDATE_ORDER) -> list[list[str]]:
+    """Entities grouped so that each group only references entities of earlier groups."""
+    level: dict[str, int] = {}
+    for e in entities:
+        level[e] = 1 + max((level[d] for d in SPECS[e].lookups), default=-1)
+    return [[e for e in entities if level[e] == n] for n in range(max(level.values()) + 1)]
+
+
+def start_ingest(spark: SparkSession, feed: ChangeFeed, layout: Layout, now: Column | None = None):
+    """Start the bronze stream of one change feed; returns the running query.
 
     The source is read as a file stream with its declared schema; each micro-batch drops the
     commits that hold an update or delete row (a commit's rows arrive together in one delivery),
@@ -131,13 +146,18 @@ def ingest(spark: SparkSession, feed: ChangeFeed, layout: Layout, now: Column |
         .option("pathGlobFilter", feed.glob)
         .parquet(feed.folder)
     )
-    query = (
+    return (
         stream.writeStream.foreachBatch(write)
+        .queryName(f"bronze_{feed.entity}_{uuid.uuid4().hex[:8]}")
         .option("checkpointLocation", layout.checkpoint("bronze", feed.entity))
         .trigger(availableNow=True)
         .start()
     )
-    _run_available(query)
+
+
+def ingest(spark: SparkSession, feed: ChangeFeed, layout: Layout, now: Column | None = None) -> None:
+    """Copy newly appended commits of a change feed, uncleaned, into bronze with lineage."""
+    _await_all([start_ingest(spark, feed, layout, now)])
 
 
 def read_bronze(spark: SparkSession, layout: Layout, entity: str) -> DataFrame:
@@ -156,8 +176,8 @@ def read_metrics(spark: SparkSession, layout: Layout) -> DataFrame:
     return store.read_batches(spark, layout.metrics, METRICS_SCHEMA)
 
 
-def curate(spark: SparkSession, spec: EntitySpec, layout: Layout, now: Column) -> None:
-    """Stream new bronze rows of one entity into silver, quarantine and the rule metrics.
+def start_curate(spark: SparkSession, spec: EntitySpec, layout: Layout, now: Column):
+    """Start the silver stream of one entity: new bronze rows to silver, quarantine and metrics.
 
     Per micro-batch: check the rows against the current silver tables of the referenced
     entities, upsert the valid ones into a new silver snapshot (read the latest snapshot below
@@ -188,13 +208,18 @@ def curate(spark: SparkSession, spec: EntitySpec, layout: Layout, now: Column) -
 
     schema = bronze_schema(entity).add(T.StructField("batch", T.LongType()))
     stream = spark.readStream.schema(schema).parquet(layout.bronze(entity))
-    query = (
+    return (
         stream.writeStream.foreachBatch(process)
+        .queryName(f"silver_{entity}_{uuid.uuid4().hex[:8]}")
         .option("checkpointLocation", layout.checkpoint("silver", entity))
         .trigger(availableNow=True)
         .start()
     )
-    _run_available(query)
+
+
+def curate(spark: SparkSession, spec: EntitySpec, layout: Layout, now: Column) -> None:
+    """Run the silver stream of one entity until it has processed every bronze row."""
+    _await_all([start_curate(spark, spec, layout, now)])
 
 
 def silver_tables(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]:
@@ -207,14 +232,22 @@ def silver_tables(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]:
     return out
 
 
-def publish(spark: SparkSession, df: DataFrame, table: str, version: int, gates: Mapping[str, Column] | None = None) -> DataFrame:
-    """Write a report as a new version after its gating checks pass; return the stored report.
+def publish(
+    spark: SparkSession, df: DataFrame, table: str, version: int, gates: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """Write a report as a new version, failing on the first row that breaks a gating check.
 
-    If a gate fails, ``ExpectationFailed`` is raised and the previous version stays current.
+    The gate is evaluated inside the write (one pass over the report): a violating row aborts the
+    job, the new version never gets its completion marker, and the previous version stays
+    current. ``ExpectationFailed`` is raised in that case. Returns the stored report.
     """
-    if gates:
-        enforce(df, gates, what=table)
-    store.write_version(df, table, version)
+    checked = gated(df, gates) if gates else df
+    try:
+        store.write_version(checked, table, version)
+    except Exception as err:
+        if gates and "expectation failed" in str(err):
+            raise ExpectationFailed(f"{table}: {str(err).splitlines()[0]}") from err
+        raise
     return store.read_version(spark, table, version)
 
 
@@ -236,7 +269,7 @@ def franchise_daily_touched(
     dates = broadcast_if_small(touched_dates(before_tx, tx, before_fr, fr))
     fresh = reports.franchise_daily(tx.join(dates, on="txn_date", how="left_semi"), fr, gate=False)
     kept = previous.join(dates.withColumnRenamed("txn_date", "sales_date"), on="sales_date", how="left_anti")
-    return kept.unionByName(fresh)
+    return kept.select(*previous.columns).unionByName(fresh)
 
 
 def refresh_reports(
@@ -251,34 +284,48 @@ def refresh_reports(
     tx, fr, sup = silver["transactions"], silver["franchises"], silver["suppliers"]
     version = max(store.next_version(spark, layout.gold(r)) for r in SALES_REPORTS + DQ_REPORTS)
     out: dict[str, DataFrame] = {}
-    daily = franchise_daily_touched(spark, layout, touched_since) if touched_since else None
-    if daily is None:
-        daily = reports.franchise_daily(tx, fr, gate=False)
-    out["franchise_daily"] = publish(
-        spark, daily, layout.gold("franchise_daily"), version, reports.franchise_daily_gates()
-    )
-    out["franchise_performance"] = publish(
-        spark,
-        reports.franchise_performance(out["franchise_daily"], fr, sup, gate=False),
-        layout.gold("franchise_performance"),
-        version,
-        reports.franchise_performance_gates(),
-    )
-    out["product_daily"] = publish(spark, reports.product_daily(tx, fr), layout.gold("product_daily"), version)
-    out["product_performance"] = publish(
-        spark, reports.product_performance(out["product_daily"], tx), layout.gold("product_performance"), version
-    )
-    out["payment_daily"] = publish(spark, reports.payment_daily(tx, fr), layout.gold("payment_daily"), version)
-    out["supplier_performance"] = publish(
-        spark, reports.supplier_performance(sup, out["franchise_performance"]),
-        layout.gold("supplier_performance"), version,
-    )
-    quarantine = read_quarantine(spark, layout)
-    bronze = {e: read_bronze(spark, layout, e) for e in UPDATE_ORDER}
-    out["dq_rules"] = publish(spark, monitoring.dq_rules(quarantine, silver), layout.gold("dq_rules"), version)
-    out["dq_entities"] = publish(
-        spark, monitoring.dq_entities(bronze, silver, quarantine), layout.gold("dq_entities"), version
-    )
+
+    def franchise_chain() -> None:
+        daily = franchise_daily_touched(spark, layout, touched_since) if touched_since else None
+        if daily is None:
+            daily = reports.franchise_daily(tx, fr, gate=False)
+        out["franchise_daily"] = publish(
+            spark, daily, layout.gold("franchise_daily"), version, reports.franchise_daily_gates()
+        )
+        out["franchise_performance"] = publish(
+            spark,
+            reports.franchise_performance(out["franchise_daily"], fr, sup, gate=False),
+            layout.gold("franchise_performance"),
+            version,
+            reports.franchise_performance_gates(),
+        )
+        out["supplier_performance"] = publish(
+            spark, reports.supplier_performance(sup, out["franchise_performance"]),
+            layout.gold("supplier_performance"), version,
+        )
+
+    def product_chain() -> None:
+        out["product_daily"] = publish(spark, reports.product_daily(tx, fr), layout.gold("product_daily"), version)
+        out["product_performance"] = publish(
+            spark, reports.product_performance(out["product_daily"], tx), layout.gold("product_performance"), version
+        )
+
+    def payment() -> None:
+        out["payment_daily"] = publish(spark, reports.payment_daily(tx, fr), layout.gold("payment_daily"), version)
+
+    def quality() -> None:
+        quarantine = read_quarantine(spark, layout)
+        bronze = {e: read_bronze(spark, layout, e) for e in UPDATE_ORDER}
+        out["dq_rules"] = publish(spark, monitoring.dq_rules(quarantine, silver), layout.gold("dq_rules"), version)
+        out["dq_entities"] = publish(
+            spark, monitoring.dq_entities(bronze, silver, quarantine), layout.gold("dq_entities"), version
+        )
+
+    # The chains are independent Spark jobs; submitting them together lets the scheduler use
+    # the cluster while a small job of one chain is being planned.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        for done in [pool.submit(f) for f in (franchise_chain, product_chain, payment, quality)]:
+            done.result()
     return out
 
 
@@ -323,10 +370,11 @@ def run_update(
     layout = Layout(root)
     clock_col = clock(now)
     before = {e: store.latest_version(spark, layout.silver(e)) for e in ("transactions", "franchises")}
-    for entity in UPDATE_ORDER:
-        ingest(spark, feeds[entity], layout, clock_col)
-    for entity in UPDATE_ORDER:
-        curate(spark, SPECS[entity], layout, clock_col)
+    # Sources are independent: their streams run side by side. Entities then run in waves, each
+    # after the entities it references.
+    _await_all([start_ingest(spark, feeds[e], layout, clock_col) for e in UPDATE_ORDER])
+    for wave in update_waves():
+        _await_all([start_curate(spark, SPECS[e], layout, clock_col) for e in wave])
     refresh_reports(spark, layout, before if touched_dates_only else None)
     return dataset_counts(spark, layout)
 
