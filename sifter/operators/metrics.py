@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sifter.operators.relational import attach_scalars
+from sifter.operators.relational import attach_scalars, materialize
 
 
 def ratio(num: Column, den: Column, places: int | None = None) -> Column:
@@ -52,6 +52,8 @@ def global_rank(
     ``ascending_rank_col`` adds the rank by ``measure`` ascending for non-NULL values.
     """
     spark = df.sparkSession
+    # The input is read three times (bounds, bucket counts, ranking): compute it once.
+    df = materialize(df)
     n = buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     probs = [i / n for i in range(1, n)]
     if probs:

@@ -34,6 +34,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return df
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage by writing it to the session's checkpoint folder.
+
+    Used for intermediate results that several branches of a plan read (a table that is
+    aggregated, ranked and joined back), so the work behind them is not repeated per branch.
+    """
+    from sifter.session import checkpoint_dir
+
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def mark_known(
     df: DataFrame,
     dim: DataFrame,

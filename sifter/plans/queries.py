@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from sifter.plans import analysis, lineage, monitoring, reports
 from sifter.plans.entities import SPECS, UPDATE_ORDER, curate_entity as curate_with_spec
+from sifter.operators.relational import materialize
 from sifter.plans.retail import RetailRun
 from sifter.session import ensure_utc
 
@@ -137,7 +138,7 @@ def franchise_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def franchise_performance(spark: SparkSession, folder: str) -> DataFrame:
     run = retail_run(spark, folder)
-    daily = reports.franchise_daily(*_tx_fr(run))
+    daily = materialize(reports.franchise_daily(*_tx_fr(run)))
     return reports.franchise_performance(daily, run.silver("franchises"), run.silver("suppliers"))
 
 
@@ -147,7 +148,8 @@ def product_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_performance(spark: SparkSession, folder: str) -> DataFrame:
     run = retail_run(spark, folder)
-    return reports.product_performance(reports.product_daily(*_tx_fr(run)), run.silver("transactions"))
+    daily = materialize(reports.product_daily(*_tx_fr(run)))
+    return reports.product_performance(daily, run.silver("transactions"))
 
 
 def payment_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,7 +158,7 @@ def payment_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def supplier_performance(spark: SparkSession, folder: str) -> DataFrame:
     run = retail_run(spark, folder)
-    daily = reports.franchise_daily(*_tx_fr(run))
+    daily = materialize(reports.franchise_daily(*_tx_fr(run)))
     perf = reports.franchise_performance(daily, run.silver("franchises"), run.silver("suppliers"))
     return reports.supplier_performance(run.silver("suppliers"), perf)
 
@@ -268,7 +270,7 @@ def dq_entities(spark: SparkSession, folder: str) -> DataFrame:
 def report_expectations(spark: SparkSession, folder: str) -> DataFrame:
     run = retail_run(spark, folder)
     tx, fr = _tx_fr(run)
-    daily = reports.franchise_daily(tx, fr, gate=False)
+    daily = materialize(reports.franchise_daily(tx, fr, gate=False))
     perf = reports.franchise_performance(daily, fr, run.silver("suppliers"), gate=False)
     entities = monitoring.dq_entities(run.bronze_tables(), run.silver_tables(), run.quarantine)
     return monitoring.report_expectations(

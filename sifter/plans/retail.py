@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sifter.operators.relational import DEFAULT_BROADCAST_ROWS, union_tagged
+from sifter.operators.relational import DEFAULT_BROADCAST_ROWS, materialize, union_tagged
 from sifter.plans.entities import (
     SPECS,
     UPDATE_ORDER,
@@ -52,6 +52,10 @@ class RetailRun:
     ``now`` is the run clock: it bounds the time rules, stamps ``quarantined_at`` and, unless
     ``ingested_at`` is given, stamps bronze rows as ``_ingested_at``. ``specs`` may override an
     entity, e.g. to redact a column before fingerprinting.
+
+    Silver tables that other entities reference (shops, customers, suppliers) are computed once
+    and checkpointed when first needed, as the update job stores them before the entities that
+    depend on them; the facts stay lazy.
     """
 
     def __init__(
@@ -92,6 +96,8 @@ class RetailRun:
             lookups = {name: self.silver(name) for name in spec.lookups}
             checked = check_entity(self.bronze(entity), spec, self.now, lookups, self.max_broadcast_rows)
             silver = current_rows(valid_versions(checked, spec), spec)
+            if any(entity in s.lookups for s in self.specs.values()):
+                silver = materialize(silver)
             self._curated[entity] = Curation(checked, silver, rejects(checked, spec, self.now))
         return self._curated[entity]
 
