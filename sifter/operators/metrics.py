@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sifter.operators.relational import attach_scalars, materialize
+from sifter.operators.relational import attach_scalars, broadcast_if_small, materialize
 
 
 def ratio(num: Column, den: Column, places: int | None = None) -> Column:
@@ -34,51 +34,64 @@ def attach_max(df: DataFrame, col: str, alias: str) -> DataFrame:
     return attach_scalars(df, df.agg(F.max(col).alias(alias)))
 
 
+def _on(left: DataFrame, right: DataFrame, keys: Sequence[str]):
+    """Null-safe equality on ``keys`` (a NULL group is a group of its own)."""
+    return [left[k].eqNullSafe(right[k]) for k in keys]
+
+
 def global_rank(
     df: DataFrame,
     measure: str,
     rank_col: str = "rank",
     ascending_rank_col: str | None = None,
     buckets: int | None = None,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Rank of every row by ``measure`` descending (ties share a rank, gaps follow), NULLs last.
 
-    Equivalent to ``rank() OVER (ORDER BY measure DESC)`` but without moving every row into one
-    partition. Rows are range-bucketed by approximate quantiles of the measure (equal values share
-    a bucket), ranked inside their bucket in parallel, and shifted by the number of rows in the
-    buckets above. Only one bound array and one count per bucket are broadcast, both bounded by
-    the bucket count, so the work stays distributed at any size.
+    Equivalent to ``rank() OVER (PARTITION BY by ORDER BY measure DESC)`` but without moving a
+    whole group (or, with no ``by``, the whole table) into one partition. Rows are range-bucketed
+    by approximate quantiles of the measure within their group (equal values share a bucket),
+    ranked inside their bucket in parallel, and shifted by the number of rows in the buckets
+    above. Only the bounds and one count per bucket are joined back, so the work stays
+    distributed however large a group is.
 
     ``ascending_rank_col`` adds the rank by ``measure`` ascending for non-NULL values.
     """
     spark = df.sparkSession
+    by = list(by)
     # The input is read three times (bounds, bucket counts, ranking): compute it once.
     df = materialize(df)
     n = buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     probs = [i / n for i in range(1, n)]
     if probs:
-        bounds = df.agg(F.percentile_approx(F.col(measure), probs, 10000).alias("_bounds"))
-        keyed = attach_scalars(df, bounds).withColumn(
+        bounds = df.groupBy(*by).agg(F.percentile_approx(F.col(measure), probs, 10000).alias("_bounds"))
+        if by:
+            bounds = broadcast_if_small(bounds)
+            keyed = df.join(bounds, on=_on(df, bounds, by), how="inner").drop(*[bounds[k] for k in by])
+        else:
+            keyed = attach_scalars(df, bounds)
+        keyed = keyed.withColumn(
             "_bucket",
             F.coalesce(F.size(F.filter(F.col("_bounds"), lambda b: b < F.col(measure))), F.lit(0)),
         ).drop("_bounds")
     else:
         keyed = df.withColumn("_bucket", F.lit(0))
-    per_bucket = keyed.groupBy("_bucket").agg(F.count(measure).alias("_nn"))
-    above = Window.orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = F.broadcast(
-        per_bucket.select(
-            "_bucket",
-            F.coalesce(F.sum("_nn").over(above), F.lit(0)).alias("_offset"),
-            F.sum("_nn").over(Window.partitionBy()).alias("_total_nn"),
-        )
-    )
-    local = Window.partitionBy("_bucket").orderBy(F.desc(measure))
-    out = keyed.join(offsets, on="_bucket", how="inner").withColumn(
-        rank_col, (F.col("_offset") + F.rank().over(local)).cast("int")
+    per_bucket = keyed.groupBy(*by, "_bucket").agg(F.count(measure).alias("_nn"))
+    above = Window.partitionBy(*by).orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(
+        *by,
+        "_bucket",
+        F.coalesce(F.sum("_nn").over(above), F.lit(0)).alias("_offset"),
+        F.sum("_nn").over(Window.partitionBy(*by)).alias("_total_nn"),
     )
+    offsets = broadcast_if_small(offsets)
+    cond = _on(keyed, offsets, [*by, "_bucket"])
+    joined = keyed.join(offsets, on=cond, how="inner").drop(*[offsets[k] for k in [*by, "_bucket"]])
+    local = Window.partitionBy(*by, "_bucket").orderBy(F.desc(measure))
+    out = joined.withColumn(rank_col, (F.col("_offset") + F.rank().over(local)).cast("int"))
     if ascending_rank_col:
-        ties = F.count(F.lit(1)).over(Window.partitionBy("_bucket", measure))
+        ties = F.count(F.lit(1)).over(Window.partitionBy(*by, "_bucket", measure))
         out = out.withColumn(
             ascending_rank_col,
             F.when(

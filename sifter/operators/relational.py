@@ -53,11 +53,15 @@ def mark_known(
     marker: str,
     dim_key: str | None = None,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    null_spread: int = 64,
 ) -> DataFrame:
     """Left join that adds ``marker`` = True where ``df.key`` exists in ``dim`` (else NULL).
 
     Every row of ``df`` is kept exactly once: the lookup keys are made distinct first, so a
-    dimension with repeated keys cannot multiply rows.
+    dimension with repeated keys cannot multiply rows. The key set is broadcast when its size
+    check passes. Otherwise both sides are shuffled by key; rows whose key is NULL can never
+    match, so they are spread over ``null_spread`` partitions by a hash of the row instead of
+    all landing in the one partition NULL hashes to (anonymous sales are a large share).
     """
     keys = (
         dim.select(F.col(dim_key or key).alias(key))
@@ -65,7 +69,14 @@ def mark_known(
         .distinct()
         .withColumn(marker, F.lit(True))
     )
-    return df.join(broadcast_if_small(keys, max_broadcast_rows), on=key, how="left")
+    small = broadcast_if_small(keys, max_broadcast_rows)
+    if small is not keys:
+        return df.join(small, on=key, how="left")
+    spread = F.when(F.col(key).isNull(), F.pmod(F.xxhash64(*df.columns), F.lit(null_spread))).otherwise(F.lit(0))
+    salted = df.withColumn("_spread", spread)
+    return salted.join(keys.withColumn("_spread", F.lit(0).cast("bigint")), on=[key, "_spread"], how="left").drop(
+        "_spread"
+    )
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

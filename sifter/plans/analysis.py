@@ -11,16 +11,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sifter.operators.metrics import best_per_group, global_rank, share_of_total
+from sifter.operators.relational import broadcast_if_small
 from sifter.plans.reports import MONEY, shop_day_sales
 
 DOUBLE = "double"
 
 
-def _share(num: str, den: str) -> F.Column:
-    """Unrounded fraction as a double; NULL when the denominator is 0."""
-    return (F.col(num).cast(DOUBLE) / F.nullif(F.col(den), F.lit(0)).cast(DOUBLE)).alias(num + "_share")
-
-
 def region_daily(transactions: DataFrame, franchises: DataFrame) -> DataFrame:
     """Daily sales per shop region: revenue, sales, items, trading shops and distinct customers."""
     shops = franchises.select("franchise_id", "region")
@@ -119,7 +115,11 @@ def product_region_revenue(transactions: DataFrame, franchises: DataFrame) -> Da
 
 
 def franchise_rank_in_region(transactions: DataFrame, franchises: DataFrame) -> DataFrame:
-    """Rank of each trading shop by revenue within its region, with its share of the region."""
+    """Rank of each trading shop by revenue within its region, with its share of the region.
+
+    The rank is distributed within each region (``global_rank`` with ``by``), so a region that
+    holds most shops is not ranked in a single task.
+    """
     per_shop = transactions.groupBy("franchise_id").agg(F.sum("total_price").alias("revenue"))
     shops = franchises.select("franchise_id", "region")
     joined = per_shop.join(shops, on="franchise_id", how="inner")
@@ -129,12 +129,12 @@ def franchise_rank_in_region(transactions: DataFrame, franchises: DataFrame) ->
     with_total = joined.join(totals, on=joined["region"].eqNullSafe(totals["region"]), how="inner").drop(
         totals["region"]
     )
-    w = Window.partitionBy("region").orderBy(F.col("revenue").desc())
-    return with_total.select(
+    ranked = global_rank(with_total, "revenue", "region_rank", by=["region"])
+    return ranked.select(
         "franchise_id",
         "region",
         "revenue",
-        F.rank().over(w).alias("region_rank"),
+        "region_rank",
         "region_shops",
         (F.col("revenue").cast(DOUBLE) / F.nullif(F.col("_region_revenue"), F.lit(0)).cast(DOUBLE)).alias(
             "region_share"
@@ -212,7 +212,7 @@ def late_sales(transactions: DataFrame, transactions_log: DataFrame) -> DataFram
     """Per sale day, the valid sales committed more than 24 hours after the sale, and their revenue."""
     delay = (F.unix_micros(F.col("_committed_at")) - F.unix_micros(F.col("txn_ts"))).cast(DOUBLE) / F.lit(3.6e9)
     rows = transactions.select("txn_date", "txn_ts", "total_price", "_commit").join(
-        commit_times(transactions_log), on="_commit", how="inner"
+        broadcast_if_small(commit_times(transactions_log)), on="_commit", how="inner"
     ).withColumn("_delay", delay)
     late = F.col("_delay") > F.lit(24.0)
     return rows.groupBy("txn_date").agg(

@@ -35,7 +35,7 @@ from sifter.functions import (
     time_window,
 )
 from sifter.operators.quality import FAILED, WARNINGS, conform, flag_rows, rejected_rows, valid_rows
-from sifter.operators.relational import DEFAULT_BROADCAST_ROWS, latest_per_key, mark_known
+from sifter.operators.relational import DEFAULT_BROADCAST_ROWS, mark_known, upsert_latest
 
 # Closed domains of the retail rules.
 PAYMENT_METHODS = ("VISA", "MASTERCARD", "AMEX")
@@ -64,6 +64,7 @@ class EntitySpec:
     enrich: Enricher | None = None
     lookups: tuple[str, ...] = ()
     redact: Callable[[], dict[str, Column]] = field(default=dict)
+    partition_by: tuple[str, ...] = ()
 
     @property
     def typed_names(self) -> list[str]:
@@ -101,9 +102,9 @@ def valid_versions(checked: DataFrame, spec: EntitySpec) -> DataFrame:
 
 
 def current_rows(valid: DataFrame, spec: EntitySpec, current: DataFrame | None = None) -> DataFrame:
-    """Silver: one row per key, the latest valid version (optionally merged into ``current``)."""
-    merged = valid if current is None else current.select(*spec.silver_columns()).unionByName(valid)
-    return latest_per_key(merged, [spec.key], spec.version_order())
+    """Silver: one row per key, the latest valid version (optionally upserted into ``current``)."""
+    base = None if current is None else current.select(*spec.silver_columns())
+    return upsert_latest(base, valid, [spec.key], spec.version_order())
 
 
 def rejects(checked: DataFrame, spec: EntitySpec, quarantined_at: Column) -> DataFrame:
@@ -280,6 +281,8 @@ TRANSACTIONS = EntitySpec(
     extra=("txn_date",),
     enrich=_enrich_transaction,
     lookups=("franchises", "customers"),
+    # Stored silver sales are laid out by sale day, so reads of some days prune the rest.
+    partition_by=("txn_date",),
 )
 
 
@@ -298,7 +301,7 @@ def with_redaction(spec: EntitySpec, redact: Callable[[], dict[str, Column]]) ->
     """The same entity with columns masked before its raw record and fingerprint are made."""
     return EntitySpec(
         spec.name, spec.key, spec.typed, spec.rules, spec.warnings, spec.extra, spec.enrich,
-        spec.lookups, redact,
+        spec.lookups, redact, spec.partition_by,
     )
 
 

@@ -18,9 +18,10 @@ from sifter.operators.metrics import (
     growth_pct,
     period_sums,
     rank_bands,
+    ratio,
 )
 from sifter.operators.quality import gated
-from sifter.operators.relational import attach_scalars, broadcast_if_small
+from sifter.operators.relational import attach_scalars, broadcast_if_small, join_with_defaults
 
 MONEY = "decimal(22,2)"
 
@@ -55,7 +56,7 @@ def franchise_daily(transactions: DataFrame, franchises: DataFrame, gate: bool =
         "transactions",
         "items_sold",
         "customers",
-        F.round(F.col("revenue") / F.col("transactions"), 2).alias("avg_basket"),
+        ratio(F.col("revenue"), F.col("transactions"), 2).alias("avg_basket"),
     )
     return gated(out, franchise_daily_gates()) if gate else out
 
@@ -103,8 +104,11 @@ def franchise_performance(
     shops = franchises.select(
         "franchise_id", "franchise_name", "city", "district", "country", "region", "size", "supplier_id"
     )
-    joined = agg.join(shops, on="franchise_id", how="inner").join(
-        broadcast_if_small(sup), on="supplier_id", how="left"
+    joined = join_with_defaults(
+        agg.join(shops, on="franchise_id", how="inner"),
+        broadcast_if_small(sup),
+        "supplier_id",
+        {"_supplier_name": "Unknown supplier", "_matched": False},
     )
     ranked = global_rank(joined, "revenue", "revenue_rank", ascending_rank_col="_asc_rank")
     out = ranked.select(
@@ -116,14 +120,14 @@ def franchise_performance(
         "region",
         "size",
         "supplier_id",
-        F.coalesce("_supplier_name", F.lit("Unknown supplier")).alias("supplier_name"),
+        F.col("_supplier_name").alias("supplier_name"),
         "supplier_ingredient",
-        F.coalesce("_matched", F.lit(False)).alias("supplier_known"),
+        F.col("_matched").alias("supplier_known"),
         "revenue",
         "transactions",
         "items_sold",
-        F.round(F.col("revenue") / F.col("transactions"), 2).alias("avg_basket"),
-        F.round(F.col("revenue") / F.col("trading_days"), 2).alias("avg_daily_revenue"),
+        ratio(F.col("revenue"), F.col("transactions"), 2).alias("avg_basket"),
+        ratio(F.col("revenue"), F.col("trading_days"), 2).alias("avg_daily_revenue"),
         "revenue_last_7d",
         "revenue_prev_7d",
         growth_pct(F.col("revenue_last_7d"), F.col("revenue_prev_7d")).alias("growth_pct"),

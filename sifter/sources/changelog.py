@@ -91,14 +91,24 @@ def rewrite_commits(log: DataFrame) -> DataFrame:
     return log.where(F.col("_change_type") != F.lit(INSERT)).select("_commit").distinct()
 
 
+# Rewrite commits are rare; up to this many are filtered out with a literal list on the scan.
+MAX_LISTED_COMMITS = 10_000
+
+
 def appended_rows(log: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Rows of commits whose rows are all inserts; a rewrite commit is dropped whole.
 
-    The rewrite commits are a per-commit summary (one row per commit at most), broadcast after a
-    size check; the change log itself is never shuffled.
+    The distinct rewrite commits are looked up first (a scan of two narrow columns). When there
+    are at most ``MAX_LISTED_COMMITS`` of them they become a literal ``NOT IN`` filter that Spark
+    pushes into the Parquet scan, so the change log is neither joined nor shuffled; beyond that
+    the set is broadcast after a size check, or joined by commit as a last resort.
     """
-    skipped = broadcast_if_small(rewrite_commits(log), max_broadcast_rows)
-    return log.join(skipped, on="_commit", how="left_anti")
+    skipped = rewrite_commits(log)
+    listed = [r[0] for r in skipped.limit(MAX_LISTED_COMMITS + 1).collect()]
+    if len(listed) <= MAX_LISTED_COMMITS:
+        commit = F.col("_commit")
+        return log.where(commit.isNull() | ~commit.isin(listed)) if listed else log
+    return log.join(broadcast_if_small(skipped, max_broadcast_rows), on="_commit", how="left_anti")
 
 
 def commit_summary(log: DataFrame) -> DataFrame:

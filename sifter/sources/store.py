@@ -58,9 +58,10 @@ def read_latest(
     return read_version(spark, table, v)
 
 
-def write_version(df: DataFrame, table: str, version: int) -> str:
+def write_version(df: DataFrame, table: str, version: int, partition_by: tuple[str, ...] = ()) -> str:
+    """Write version ``version`` of a table, optionally laid out in folders by ``partition_by``."""
     path = f"{table}/v={version}"
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     return path
 
 

@@ -126,13 +126,20 @@ def update_waves(entities=UPDATE_ORDER) -> list[list[str]]:
     return [[e for e in entities if level[e] == n] for n in range(max(level.values()) + 1)]
 
 
-def start_ingest(spark: SparkSession, feed: ChangeFeed, layout: Layout, now: Column | None = None):
+def start_ingest(
+    spark: SparkSession,
+    feed: ChangeFeed,
+    layout: Layout,
+    now: Column | None = None,
+    max_files_per_batch: int | None = None,
+):
     """Start the bronze stream of one change feed; returns the running query.
 
     The source is read as a file stream with its declared schema; each micro-batch drops the
-    commits that hold an update or delete row (a commit's rows arrive together in one delivery),
-    adds ``_source_table`` and ``_ingested_at`` (the run clock ``now``, else the micro-batch's
-    current time) and overwrites its own batch folder, so a replay adds nothing twice.
+    commits that hold an update or delete row (a commit's rows arrive together in one file of a
+    delivery), adds ``_source_table`` and ``_ingested_at`` (the run clock ``now``, else the
+    micro-batch's current time) and overwrites its own batch folder, so a replay adds nothing
+    twice. ``max_files_per_batch`` bounds a micro-batch when a large backlog is first loaded.
     """
     target = layout.bronze(feed.entity)
     source_table = feed.table
@@ -141,11 +148,10 @@ def start_ingest(spark: SparkSession, feed: ChangeFeed, layout: Layout, now: Col
         rows = with_lineage(appended_rows(batch), source_table, now)
         store.write_batch(rows, target, batch_id)
 
-    stream = (
-        spark.readStream.schema(RAW_SCHEMAS[feed.entity])
-        .option("pathGlobFilter", feed.glob)
-        .parquet(feed.folder)
-    )
+    reader = spark.readStream.schema(RAW_SCHEMAS[feed.entity]).option("pathGlobFilter", feed.glob)
+    if max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    stream = reader.parquet(feed.folder)
     return (
         stream.writeStream.foreachBatch(write)
         .queryName(f"bronze_{feed.entity}_{uuid.uuid4().hex[:8]}")
@@ -165,7 +171,13 @@ def read_bronze(spark: SparkSession, layout: Layout, entity: str) -> DataFrame:
 
 
 def read_silver(spark: SparkSession, layout: Layout, entity: str, before: int | None = None) -> DataFrame | None:
-    return store.read_latest(spark, layout.silver(entity), before=before)
+    """The current silver snapshot of ``entity`` (or the last one below micro-batch ``before``)."""
+    df = store.read_latest(spark, layout.silver(entity), before=before)
+    return None if df is None else df.select(*SPECS[entity].silver_columns())
+
+
+def read_silver_version(spark: SparkSession, layout: Layout, entity: str, version: int) -> DataFrame:
+    return store.read_version(spark, layout.silver(entity), version).select(*SPECS[entity].silver_columns())
 
 
 def read_quarantine(spark: SparkSession, layout: Layout) -> DataFrame:
@@ -198,7 +210,7 @@ def start_curate(spark: SparkSession, spec: EntitySpec, layout: Layout, now: Col
         try:
             current = read_silver(spark, layout, entity, before=batch_id)
             silver = current_rows(valid_versions(checked, spec), spec, current)
-            store.write_version(silver, layout.silver(entity), batch_id)
+            store.write_version(silver, layout.silver(entity), batch_id, spec.partition_by)
             rejected = rejects(checked, spec, now).drop("entity")
             store.write_batch(rejected, f"{layout.quarantine}/entity={entity}", batch_id)
             counts = rule_counts(checked, spec.rules(now), spec.warnings())
@@ -264,8 +276,8 @@ def franchise_daily_touched(
     if previous is None or before.get("transactions") is None or before.get("franchises") is None:
         return None
     tx, fr = read_silver(spark, layout, "transactions"), read_silver(spark, layout, "franchises")
-    before_tx = store.read_version(spark, layout.silver("transactions"), before["transactions"])
-    before_fr = store.read_version(spark, layout.silver("franchises"), before["franchises"])
+    before_tx = read_silver_version(spark, layout, "transactions", before["transactions"])
+    before_fr = read_silver_version(spark, layout, "franchises", before["franchises"])
     dates = broadcast_if_small(touched_dates(before_tx, tx, before_fr, fr))
     fresh = reports.franchise_daily(tx.join(dates, on="txn_date", how="left_semi"), fr, gate=False)
     kept = previous.join(dates.withColumnRenamed("txn_date", "sales_date"), on="sales_date", how="left_anti")

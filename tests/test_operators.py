@@ -30,6 +30,15 @@ def test_global_rank_equals_single_partition_rank(spark, buckets):
     assert sorted(got.collect()) == sorted(expected.collect())
 
 
+def test_global_rank_within_groups_equals_partitioned_rank(spark):
+    rng = random.Random(11)
+    rows = [(i, rng.choice(["a", "b", None]), rng.choice([None, 1, 2, 2, 3, 7, 7])) for i in range(200)]
+    df = spark.createDataFrame(rows, "id int, g string, v int")
+    expected = df.select("id", F.rank().over(Window.partitionBy("g").orderBy(F.desc("v"))).alias("r"))
+    got = global_rank(df, "v", "r", buckets=4, by=["g"]).select("id", "r")
+    assert sorted(got.collect()) == sorted(expected.collect())
+
+
 def test_rank_bands_need_21_rows_for_a_middle(spark):
     for n, middles in ((20, 0), (21, 1)):
         df = spark.createDataFrame([(i, i) for i in range(n)], "id int, v int")
