@@ -50,56 +50,69 @@ def global_rank(
     """Rank of every row by ``measure`` descending (ties share a rank, gaps follow), NULLs last.
 
     Equivalent to ``rank() OVER (PARTITION BY by ORDER BY measure DESC)`` but without moving a
-    whole group (or, with no ``by``, the whole table) into one partition. Rows are range-bucketed
-    by approximate quantiles of the measure within their group (equal values share a bucket),
-    ranked inside their bucket in parallel, and shifted by the number of rows in the buckets
-    above. Only the bounds and one count per bucket are joined back, so the work stays
-    distributed however large a group is.
-
-    ``ascending_rank_col`` adds the rank by ``measure`` ascending for non-NULL values.
+    whole group (or, with no ``by``, the whole table) into one partition:
+
+    * rows are range-bucketed by approximate quantiles of the measure within their group, so each
+      bucket holds about 1/``buckets`` of the group and equal values share a bucket;
+    * a value that spans two or more quantiles (a heavy tie, such as customers with no revenue)
+      and the NULLs get buckets of their own; all their rows share one rank, which follows from
+      bucket counts alone, and they are spread over tasks by a hash of the row;
+    * the other buckets are ranked by a window partitioned by bucket, and every rank is shifted by
+      the number of rows in the buckets above.
+
+    Only the bounds and one count per bucket are joined back. ``ascending_rank_col`` adds the
+    rank by ``measure`` ascending for non-NULL values.
     """
     spark = df.sparkSession
     by = list(by)
-    # The input is read three times (bounds, bucket counts, ranking): compute it once.
+    # The input is read several times (bounds, bucket counts, ranking): compute it once.
     df = materialize(df)
     n = buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    probs = [i / n for i in range(1, n)]
-    if probs:
-        bounds = df.groupBy(*by).agg(F.percentile_approx(F.col(measure), probs, 10000).alias("_bounds"))
-        if by:
-            bounds = broadcast_if_small(bounds)
-            keyed = df.join(bounds, on=_on(df, bounds, by), how="inner").drop(*[bounds[k] for k in by])
-        else:
-            keyed = attach_scalars(df, bounds)
-        keyed = keyed.withColumn(
-            "_bucket",
-            F.coalesce(F.size(F.filter(F.col("_bounds"), lambda b: b < F.col(measure))), F.lit(0)),
-        ).drop("_bounds")
+    value = F.col(measure)
+    probs = [i / n for i in range(1, n)] or [0.5]
+    bounds = df.groupBy(*by).agg(F.percentile_approx(value, probs, 10000).alias("_bounds"))
+    if by:
+        bounds = broadcast_if_small(bounds)
+        keyed = df.join(bounds, on=_on(df, bounds, by), how="inner").drop(*[bounds[k] for k in by])
     else:
-        keyed = df.withColumn("_bucket", F.lit(0))
-    per_bucket = keyed.groupBy(*by, "_bucket").agg(F.count(measure).alias("_nn"))
+        keyed = attach_scalars(df, bounds)
+    below = F.coalesce(F.size(F.filter(F.col("_bounds"), lambda b: b < value)), F.lit(0))
+    equal = F.coalesce(F.size(F.filter(F.col("_bounds"), lambda b: b == value)), F.lit(0))
+    tied = value.isNull() | (equal >= 2)
+    keyed = keyed.withColumns(
+        {
+            "_bucket": F.when(value.isNull(), F.lit(-1)).otherwise(2 * below + (equal >= 2).cast("int")),
+            # Rows of a tied bucket share one rank; spread them over tasks by a hash of the row.
+            "_spread": F.when(tied, F.pmod(F.xxhash64(*df.columns), F.lit(n))).otherwise(F.lit(-1)),
+        }
+    ).drop("_bounds")
+    per_bucket = keyed.groupBy(*by, "_bucket").agg(F.count(value).alias("_nn"))
     above = Window.partitionBy(*by).orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(
         *by,
         "_bucket",
+        "_nn",
         F.coalesce(F.sum("_nn").over(above), F.lit(0)).alias("_offset"),
         F.sum("_nn").over(Window.partitionBy(*by)).alias("_total_nn"),
     )
     offsets = broadcast_if_small(offsets)
-    cond = _on(keyed, offsets, [*by, "_bucket"])
-    joined = keyed.join(offsets, on=cond, how="inner").drop(*[offsets[k] for k in [*by, "_bucket"]])
-    local = Window.partitionBy(*by, "_bucket").orderBy(F.desc(measure))
-    out = joined.withColumn(rank_col, (F.col("_offset") + F.rank().over(local)).cast("int"))
+    keys = [*by, "_bucket"]
+    joined = keyed.join(offsets, on=_on(keyed, offsets, keys), how="inner").drop(*[offsets[k] for k in keys])
+    is_tied = F.col("_spread") >= 0
+    local = Window.partitionBy(*by, "_bucket", "_spread").orderBy(F.desc(measure))
+    out = joined.withColumn(
+        rank_col,
+        (F.col("_offset") + F.when(is_tied, F.lit(1)).otherwise(F.rank().over(local))).cast("int"),
+    )
     if ascending_rank_col:
-        ties = F.count(F.lit(1)).over(Window.partitionBy(*by, "_bucket", measure))
+        ties = F.when(is_tied, F.col("_nn")).otherwise(
+            F.count(F.lit(1)).over(Window.partitionBy(*by, "_bucket", "_spread", measure))
+        )
         out = out.withColumn(
             ascending_rank_col,
-            F.when(
-                F.col(measure).isNotNull(),
-                (F.col("_total_nn") - (F.col(rank_col) - 1) - ties + 1).cast("int"),
-            ),
+            F.when(value.isNotNull(), (F.col("_total_nn") - (F.col(rank_col) - 1) - ties + 1).cast("int")),
         )
-    return out.drop("_bucket", "_offset", "_total_nn")
+    return out.drop("_bucket", "_spread", "_nn", "_offset", "_total_nn")
 
 
 def rank_bands(rank: Column, ascending_rank: Column, n: int = 10) -> Column:
