@@ -7,7 +7,9 @@ shuffle join, and adaptive execution splits hot keys (see ``sifter.session``).
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +18,28 @@ from pyspark.sql import functions as F
 # Largest number of rows a lookup side may have to be broadcast to every task.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
+_scopes = threading.local()
+
+
+@contextmanager
+def cache_scope():
+    """Release, on exit, the lookup sides cached by ``broadcast_if_small`` inside the block.
+
+    Long-running jobs (one micro-batch after another) wrap each unit of work in a scope so
+    cached lookups do not pile up in executor memory.
+    """
+    stack = getattr(_scopes, "stack", None)
+    if stack is None:
+        stack = _scopes.stack = []
+    held: list[DataFrame] = []
+    stack.append(held)
+    try:
+        yield
+    finally:
+        stack.pop()
+        for df in held:
+            df.unpersist()
+
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
@@ -29,6 +53,9 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
         return df
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     if cached.limit(max_rows + 1).count() <= max_rows:
+        stack = getattr(_scopes, "stack", None)
+        if stack:
+            stack[-1].append(cached)
         return F.broadcast(cached)
     cached.unpersist()
     return df

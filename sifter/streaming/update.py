@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sifter.operators.quality import ExpectationFailed, count_violations, gated, rule_counts
-from sifter.operators.relational import broadcast_if_small
+from sifter.operators.relational import broadcast_if_small, cache_scope
 from sifter.plans import monitoring, reports
 from sifter.plans.entities import SPECS, UPDATE_ORDER, EntitySpec, check_entity, current_rows, rejects, valid_versions
 from sifter.plans.retail import DEFAULT_NOW, clock
@@ -145,8 +145,9 @@ def start_ingest(
     source_table = feed.table
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = with_lineage(appended_rows(batch), source_table, now)
-        store.write_batch(rows, target, batch_id)
+        with cache_scope():
+            rows = with_lineage(appended_rows(batch), source_table, now)
+            store.write_batch(rows, target, batch_id)
 
     reader = spark.readStream.schema(RAW_SCHEMAS[feed.entity]).option("pathGlobFilter", feed.glob)
     if max_files_per_batch:
@@ -200,23 +201,24 @@ def start_curate(spark: SparkSession, spec: EntitySpec, layout: Layout, now: Col
     entity = spec.name
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        lookups = {}
-        for name in spec.lookups:
-            snapshot = read_silver(spark, layout, name)
-            if snapshot is None:
-                raise RuntimeError(f"{entity} needs silver {name}: update it first")
-            lookups[name] = snapshot
-        checked = check_entity(batch.drop("batch"), spec, now, lookups).persist()
-        try:
-            current = read_silver(spark, layout, entity, before=batch_id)
-            silver = current_rows(valid_versions(checked, spec), spec, current)
-            store.write_version(silver, layout.silver(entity), batch_id, spec.partition_by)
-            rejected = rejects(checked, spec, now).drop("entity")
-            store.write_batch(rejected, f"{layout.quarantine}/entity={entity}", batch_id)
-            counts = rule_counts(checked, spec.rules(now), spec.warnings())
-            store.write_batch(counts, f"{layout.metrics}/entity={entity}", batch_id)
-        finally:
-            checked.unpersist()
+        with cache_scope():
+            lookups = {}
+            for name in spec.lookups:
+                snapshot = read_silver(spark, layout, name)
+                if snapshot is None:
+                    raise RuntimeError(f"{entity} needs silver {name}: update it first")
+                lookups[name] = snapshot
+            checked = check_entity(batch.drop("batch"), spec, now, lookups).persist()
+            try:
+                current = read_silver(spark, layout, entity, before=batch_id)
+                silver = current_rows(valid_versions(checked, spec), spec, current)
+                store.write_version(silver, layout.silver(entity), batch_id, spec.partition_by)
+                rejected = rejects(checked, spec, now).drop("entity")
+                store.write_batch(rejected, f"{layout.quarantine}/entity={entity}", batch_id)
+                counts = rule_counts(checked, spec.rules(now), spec.warnings())
+                store.write_batch(counts, f"{layout.metrics}/entity={entity}", batch_id)
+            finally:
+                checked.unpersist()
 
     schema = bronze_schema(entity).add(T.StructField("batch", T.LongType()))
     stream = spark.readStream.schema(schema).parquet(layout.bronze(entity))
@@ -335,8 +337,16 @@ def refresh_reports(
 
     # The chains are independent Spark jobs; submitting them together lets the scheduler use
     # the cluster while a small job of one chain is being planned.
+    def scoped(chain):
+        def run() -> None:
+            with cache_scope():
+                chain()
+
+        return run
+
     with ThreadPoolExecutor(max_workers=4) as pool:
-        for done in [pool.submit(f) for f in (franchise_chain, product_chain, payment, quality)]:
+        chains = (franchise_chain, product_chain, payment, quality)
+        for done in [pool.submit(scoped(chain)) for chain in chains]:
             done.result()
     return out
 
