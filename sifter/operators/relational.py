@@ -44,20 +44,22 @@ def cache_scope():
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
 
-    The row count is the proof that the broadcast side is bounded. A side that passes the check
-    is kept cached (it is small by then), so the join reuses the rows the check computed instead
-    of computing them again; a lost executor only means recomputing it from its lineage. Pass
-    ``max_rows=0`` to never broadcast.
+    The row count is the proof that the broadcast side is bounded. Inside a ``cache_scope`` the
+    side that passes the check stays cached until the scope ends, so the join reuses the rows the
+    check computed; outside a scope nothing is cached (the side is computed again for the join).
+    A lost executor only means recomputing cached rows from their lineage. Pass ``max_rows=0`` to
+    never broadcast.
     """
     if max_rows <= 0:
         return df
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if cached.limit(max_rows + 1).count() <= max_rows:
-        stack = getattr(_scopes, "stack", None)
+    stack = getattr(_scopes, "stack", None)
+    checked = df.persist(StorageLevel.MEMORY_AND_DISK) if stack else df
+    if checked.limit(max_rows + 1).count() <= max_rows:
         if stack:
-            stack[-1].append(cached)
-        return F.broadcast(cached)
-    cached.unpersist()
+            stack[-1].append(checked)
+        return F.broadcast(checked)
+    if stack:
+        checked.unpersist()
     return df
 
 

@@ -329,3 +329,17 @@ def basket_quantiles(transactions: DataFrame, accuracy: int = 10000) -> DataFram
         F.col("_q")[0].cast("decimal(12,2)").alias("basket_p50"),
         F.col("_q")[1].cast("decimal(12,2)").alias("basket_p90"),
     )
+
+
+def price_change_log(transactions: DataFrame) -> DataFrame:
+    """Each unit price a product sold at, with the first and last sale day at that price.
+
+    Explains a product's list price (its highest price) and shows when a price rise took effect.
+    """
+    return transactions.groupBy("product", "unit_price").agg(
+        F.min("txn_date").alias("first_sale_date"),
+        F.max("txn_date").alias("last_sale_date"),
+        F.count(F.lit(1)).alias("transactions"),
+        F.sum("quantity").alias("units_sold"),
+        F.sum("total_price").alias("revenue"),
+    )

@@ -197,6 +197,10 @@ def product_price_range(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.product_price_range(retail_run(spark, folder).silver("transactions"))
 
 
+def price_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.price_change_log(retail_run(spark, folder).silver("transactions"))
+
+
 def idle_franchises(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.idle_franchises(*_tx_fr(retail_run(spark, folder)))
 
