@@ -25,6 +25,7 @@ AS_OF_CUT = datetime(2024, 3, 10, 0, 0, 0)
 
 
 def retail_run(spark: SparkSession, folder: str, **kwargs) -> RetailRun:
+    """A batch run over the change logs of ``folder`` in UTC with the published clock."""
     ensure_utc(spark)
     return RetailRun.from_folder(spark, folder, **kwargs)
 
@@ -57,46 +58,57 @@ def country_canonical(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def checked_suppliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed, normalised and rule-flagged supplier rows, one per ingested row."""
     return retail_run(spark, folder).checked("suppliers")
 
 
 def checked_franchises(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed, normalised shop rows with region and the supplier warning, one per ingested row."""
     return retail_run(spark, folder).checked("franchises")
 
 
 def checked_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed, normalised and rule-flagged customer rows, one per ingested row."""
     return retail_run(spark, folder).checked("customers")
 
 
 def checked_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed sales rows flagged by every rule, foreign keys checked against silver shops and customers."""
     return retail_run(spark, folder).checked("transactions")
 
 
 def valid_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingested sales rows that pass every quarantine rule, before deduplication."""
     return retail_run(spark, folder).valid("transactions")
 
 
 def rejected_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected sales rows in quarantine's shape with their failed rules and raw record."""
     return retail_run(spark, folder).rejected("transactions")
 
 
 def silver_suppliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch definition of silver suppliers: the latest valid version of each supplier."""
     return retail_run(spark, folder).silver("suppliers")
 
 
 def silver_franchises(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch definition of silver shops: the latest valid version of each shop."""
     return retail_run(spark, folder).silver("franchises")
 
 
 def silver_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch definition of silver customers: the latest valid version of each customer."""
     return retail_run(spark, folder).silver("customers")
 
 
 def silver_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch definition of silver sales: the latest valid version of each transaction."""
     return retail_run(spark, folder).silver("transactions")
 
 
 def quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch definition of the quarantine table: every rejected row of the four entities."""
     return retail_run(spark, folder).quarantine
 
 
@@ -133,30 +145,36 @@ def _tx_fr(run: RetailRun) -> tuple[DataFrame, DataFrame]:
 
 
 def franchise_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, transactions, items and distinct customers per shop and sale day."""
     return reports.franchise_daily(*_tx_fr(retail_run(spark, folder)))
 
 
 def franchise_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """League table of trading shops: totals, basket, daily average, 7-day growth, rank, band."""
     run = retail_run(spark, folder)
     daily = materialize(reports.franchise_daily(*_tx_fr(run)))
     return reports.franchise_performance(daily, run.silver("franchises"), run.silver("suppliers"))
 
 
 def product_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Units, revenue and transactions per product, sale day and shop region."""
     return reports.product_daily(*_tx_fr(retail_run(spark, folder)))
 
 
 def product_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Product league table: list price, units, revenue share, rank, growth and best region."""
     run = retail_run(spark, folder)
     daily = materialize(reports.product_daily(*_tx_fr(run)))
     return reports.product_performance(daily, run.silver("transactions"))
 
 
 def payment_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions and revenue per sale day, shop country, card brand and region."""
     return reports.payment_daily(*_tx_fr(retail_run(spark, folder)))
 
 
 def supplier_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Shop revenue per supplier, idle suppliers kept, unknown suppliers pooled under -1."""
     run = retail_run(spark, folder)
     daily = materialize(reports.franchise_daily(*_tx_fr(run)))
     perf = reports.franchise_performance(daily, run.silver("franchises"), run.silver("suppliers"))
@@ -164,53 +182,65 @@ def supplier_performance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def region_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily sales rolled up per shop region."""
     return analysis.region_daily(*_tx_fr(retail_run(spark, folder)))
 
 
 def supplier_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily revenue of the shops each supplier serves, unknown suppliers under -1."""
     run = retail_run(spark, folder)
     return analysis.supplier_daily(*_tx_fr(run), run.silver("suppliers"))
 
 
 def payment_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Card-brand mix per shop country with each brand's share of the country's revenue."""
     return analysis.payment_share(*_tx_fr(retail_run(spark, folder)))
 
 
 def product_region_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's sales per region with the region's share and rank."""
     return analysis.product_region_revenue(*_tx_fr(retail_run(spark, folder)))
 
 
 def franchise_rank_in_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank and revenue share of each trading shop within its region."""
     return analysis.franchise_rank_in_region(*_tx_fr(retail_run(spark, folder)))
 
 
 def franchise_best_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Each trading shop's best-selling product and its share of the shop's revenue."""
     return analysis.franchise_best_product(retail_run(spark, folder).silver("transactions"))
 
 
 def customer_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchase history and revenue rank of every curated customer, buyers or not."""
     run = retail_run(spark, folder)
     return analysis.customer_summary(run.silver("transactions"), run.silver("customers"))
 
 
 def product_price_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Lowest and highest unit price, distinct prices, sales and revenue per product."""
     return analysis.product_price_range(retail_run(spark, folder).silver("transactions"))
 
 
 def price_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Each unit price a product sold at, with the first and last sale day at that price."""
     return analysis.price_change_log(retail_run(spark, folder).silver("transactions"))
 
 
 def idle_franchises(spark: SparkSession, folder: str) -> DataFrame:
+    """Curated shops without any valid sale."""
     return analysis.idle_franchises(*_tx_fr(retail_run(spark, folder)))
 
 
 def late_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sale day, the valid sales committed more than a day late and their revenue."""
     run = retail_run(spark, folder)
     return analysis.late_sales(run.silver("transactions"), run.raw["transactions"])
 
 
 def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sale day, silver revenue against every daily report built from it."""
     run = retail_run(spark, folder)
     tx, fr = _tx_fr(run)
     return analysis.revenue_reconciliation(
@@ -224,23 +254,30 @@ def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_country_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Loyalty sales by the customer's home country and the shop's country."""
     run = retail_run(spark, folder)
-    return analysis.customer_country_sales(run.silver("transactions"), run.silver("customers"), run.silver("franchises"))
+    return analysis.customer_country_sales(
+        run.silver("transactions"), run.silver("customers"), run.silver("franchises")
+    )
 
 
 def loyalty_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per trading shop, the share of sales made by identified loyalty customers."""
     return analysis.loyalty_share(retail_run(spark, folder).silver("transactions"))
 
 
 def approx_franchise_daily_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Shop-day sales with an estimated distinct-customer count."""
     return analysis.approx_franchise_daily_customers(*_tx_fr(retail_run(spark, folder)))
 
 
 def approx_product_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product, exact sales and revenue with an estimated count of distinct customers."""
     return analysis.approx_product_reach(retail_run(spark, folder).silver("transactions"))
 
 
 def basket_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of basket value per trading shop."""
     return analysis.basket_quantiles(retail_run(spark, folder).silver("transactions"))
 
 
@@ -252,26 +289,31 @@ def _checked(run: RetailRun) -> dict[str, DataFrame]:
 
 
 def rule_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Passed and failed counts of every rule of every entity, before deduplication."""
     run = retail_run(spark, folder)
     return monitoring.rule_metrics(_checked(run), run.now)
 
 
 def rule_metrics_by_commit(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule pass and fail counts per entity and source commit."""
     run = retail_run(spark, folder)
     return monitoring.rule_metrics(_checked(run), run.now, by_commit=True)
 
 
 def dq_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Failures per entity, rule and severity: quarantine rows and warnings on silver rows."""
     run = retail_run(spark, folder)
     return monitoring.dq_rules(run.quarantine, run.silver_tables())
 
 
 def dq_entities(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts reconciled across bronze, silver and quarantine per entity."""
     run = retail_run(spark, folder)
     return monitoring.dq_entities(run.bronze_tables(), run.silver_tables(), run.quarantine)
 
 
 def report_expectations(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations of the checks attached to the reports and the action each takes."""
     run = retail_run(spark, folder)
     tx, fr = _tx_fr(run)
     daily = materialize(reports.franchise_daily(tx, fr, gate=False))
@@ -289,28 +331,34 @@ def report_expectations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cast_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Per typed column, ingested values that failed to type and values that were blank."""
     return monitoring.cast_failures(retail_run(spark, folder).bronze_tables())
 
 
 def failure_combinations(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each exact list of failed rules occurs among rejected rows."""
     return monitoring.failure_combinations(retail_run(spark, folder).quarantine)
 
 
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Business keys delivered more than once: copies, versions, commits, valid copies."""
     return monitoring.duplicate_keys(retail_run(spark, folder).checked_tagged())
 
 
 def quarantine_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine rate per entity and appended source commit."""
     run = retail_run(spark, folder)
     return monitoring.quarantine_trend(run.bronze_tables(), run.quarantine)
 
 
 def quarantine_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    """Per quarantined key, whether and when a valid version reached silver."""
     run = retail_run(spark, folder)
     return monitoring.quarantine_resolution(run.quarantine, run.silver_tables())
 
 
 def card_number_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored rows still carrying more than the last four card digits, per dataset."""
     run = retail_run(spark, folder)
     return monitoring.card_number_exposure(run.bronze("transactions"), run.quarantine, run.silver("transactions"))
 
