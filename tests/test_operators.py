@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sifter.operators.metrics import global_rank, period_sums, rank_bands, share_of_total
 from sifter.operators.quality import ExpectationFailed, enforce, gated
-from sifter.operators.relational import latest_per_key, mark_known
+from sifter.operators.relational import broadcast_if_small, cache_scope, latest_per_key, mark_known
 from sifter.plans import monitoring, reports
 
 
@@ -118,3 +118,14 @@ def test_supplier_without_trading_shop_and_unknown_bucket(spark):
     assert rows[2].franchises_supplied == 0 and rows[2].revenue == 0 and rows[2].avg_revenue_per_franchise is None
     assert rows[-1].supplier_name == "Unknown supplier" and rows[-1].franchises_supplied == 2
     assert rows[-1].revenue == Decimal("10.00") and rows[-1].avg_revenue_per_franchise == Decimal("5.00")
+
+
+def test_lookup_caches_are_released_with_their_scope(spark):
+    df = spark.createDataFrame([(i,) for i in range(10)], "k int")
+    with cache_scope():
+        small = broadcast_if_small(df, max_rows=100)
+        assert small.count() == 10
+        assert df.storageLevel.useMemory
+    assert not df.storageLevel.useMemory
+    assert broadcast_if_small(df, max_rows=5) is df
+    assert not df.storageLevel.useMemory
