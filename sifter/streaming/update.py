@@ -71,6 +71,9 @@ SALES_REPORTS = (
 )
 DQ_REPORTS = ("dq_rules", "dq_entities")
 
+# Up to this many touched sale days are refreshed through a literal filter on the day folders.
+MAX_LISTED_DATES = 10_000
+
 
 def bronze_schema(entity: str) -> T.StructType:
     fields = list(RAW_SCHEMAS[entity].fields) + [
@@ -280,9 +283,18 @@ def franchise_daily_touched(
     tx, fr = read_silver(spark, layout, "transactions"), read_silver(spark, layout, "franchises")
     before_tx = read_silver_version(spark, layout, "transactions", before["transactions"])
     before_fr = read_silver_version(spark, layout, "franchises", before["franchises"])
-    dates = broadcast_if_small(touched_dates(before_tx, tx, before_fr, fr))
-    fresh = reports.franchise_daily(tx.join(dates, on="txn_date", how="left_semi"), fr, gate=False)
-    kept = previous.join(dates.withColumnRenamed("txn_date", "sales_date"), on="sales_date", how="left_anti")
+    dates = touched_dates(before_tx, tx, before_fr, fr)
+    listed = [r[0] for r in dates.limit(MAX_LISTED_DATES + 1).collect()]
+    if len(listed) <= MAX_LISTED_DATES:
+        # A literal list of days prunes the day folders of silver sales at planning time.
+        day = F.col("txn_date")
+        fresh_tx = tx.where(day.isin(listed)) if listed else tx.limit(0)
+        kept = previous.where(~F.col("sales_date").isin(listed)) if listed else previous
+    else:
+        dates = broadcast_if_small(dates)
+        fresh_tx = tx.join(dates, on="txn_date", how="left_semi")
+        kept = previous.join(dates.withColumnRenamed("txn_date", "sales_date"), on="sales_date", how="left_anti")
+    fresh = reports.franchise_daily(fresh_tx, fr, gate=False)
     return kept.select(*previous.columns).unionByName(fresh)
 
 
