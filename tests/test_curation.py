@@ -135,3 +135,22 @@ def test_redaction_keeps_only_last_four_digits(spark):
     run = RetailRun(t, specs={"transactions": with_redaction(TRANSACTIONS, redact_card_numbers)})
     records = [r._raw_record for r in run.checked("transactions").orderBy("transaction_id").collect()]
     assert '"cardNumber":"2222"' in records[0] and "cardNumber" not in records[1]
+
+
+def test_update_waves_follow_references():
+    from sifter.streaming.update import update_waves
+
+    assert update_waves() == [["suppliers", "customers"], ["franchises"], ["transactions"]]
+
+
+def test_cast_failures_separate_blank_from_bad_text(spark):
+    from sifter.plans import monitoring
+
+    t = tables(spark, transactions=[sale("1", quantity="2.5"), sale("2", quantity="  "), sale("3", quantity=None),
+                                    sale("4", dateTime="03/02/2024")])
+    run = RetailRun(t)
+    rows = {(r.entity, r.column_name): (r.failed_records, r.blank_records)
+            for r in monitoring.cast_failures(run.bronze_tables()).collect()}
+    assert rows[("transactions", "quantity")] == (1, 2)
+    assert rows[("transactions", "txn_ts")] == (1, 0)
+    assert rows[("suppliers", "supplier_id")] == (0, 0)
