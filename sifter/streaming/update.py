@@ -192,7 +192,9 @@ def read_metrics(spark: SparkSession, layout: Layout) -> DataFrame:
     return store.read_batches(spark, layout.metrics, METRICS_SCHEMA)
 
 
-def start_curate(spark: SparkSession, spec: EntitySpec, layout: Layout, now: Column):
+def start_curate(
+    spark: SparkSession, spec: EntitySpec, layout: Layout, now: Column, max_files_per_batch: int | None = None
+):
     """Start the silver stream of one entity: new bronze rows to silver, quarantine and metrics.
 
     Per micro-batch: check the rows against the current silver tables of the referenced
@@ -224,7 +226,10 @@ def start_curate(spark: SparkSession, spec: EntitySpec, layout: Layout, now: Col
                 checked.unpersist()
 
     schema = bronze_schema(entity).add(T.StructField("batch", T.LongType()))
-    stream = spark.readStream.schema(schema).parquet(layout.bronze(entity))
+    reader = spark.readStream.schema(schema)
+    if max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    stream = reader.parquet(layout.bronze(entity))
     return (
         stream.writeStream.foreachBatch(process)
         .queryName(f"silver_{entity}_{uuid.uuid4().hex[:8]}")
@@ -393,12 +398,14 @@ def run_update(
     root: str,
     now: datetime | str | Column | None = DEFAULT_NOW,
     touched_dates_only: bool = False,
+    max_files_per_batch: int | None = None,
 ) -> DataFrame:
     """One triggered update of all seventeen datasets under ``root``, in dependency order.
 
     Returns (dataset, layer, records). Running it again with no new commits changes no count;
     a stopped run restarts from the checkpoints and finishes with the same result. With
     ``touched_dates_only`` the shop-day report rewrites only the sale dates this update touched.
+    ``max_files_per_batch`` splits a large backlog of source files into several micro-batches.
     """
     ensure_utc(spark)
     layout = Layout(root)
@@ -406,9 +413,11 @@ def run_update(
     before = {e: store.latest_version(spark, layout.silver(e)) for e in ("transactions", "franchises")}
     # Sources are independent: their streams run side by side. Entities then run in waves, each
     # after the entities it references.
-    _await_all([start_ingest(spark, feeds[e], layout, clock_col) for e in UPDATE_ORDER])
+    _await_all(
+        [start_ingest(spark, feeds[e], layout, clock_col, max_files_per_batch) for e in UPDATE_ORDER]
+    )
     for wave in update_waves():
-        _await_all([start_curate(spark, SPECS[e], layout, clock_col) for e in wave])
+        _await_all([start_curate(spark, SPECS[e], layout, clock_col, max_files_per_batch) for e in wave])
     refresh_reports(spark, layout, before if touched_dates_only else None)
     return dataset_counts(spark, layout)
 

@@ -127,3 +127,16 @@ def test_orphans_empty_after_single_run_and_drift_empty(spark, single):
 def test_full_refresh_needs_a_new_root(spark, sf001, single):
     with pytest.raises(ValueError):
         update.full_refresh(spark, table_feeds(sf001), single[0].root)
+
+
+def test_backlog_split_into_micro_batches_gives_the_same_tables(spark, sf001, tmp_path_factory):
+    base = str(tmp_path_factory.mktemp("split"))
+    deliver(spark, sf001, f"{base}/feeds", 1)
+    feeds = deliver(spark, sf001, f"{base}/feeds", 2)
+    layout = Layout(f"{base}/data")
+    run_update(spark, feeds, layout.root, max_files_per_batch=1)
+    assert len(store.versions(spark, layout.silver("transactions"))) >= 2
+    run = RetailRun.from_folder(spark, sf001)
+    for e in ENTITIES:
+        assert same_rows(read_silver(spark, layout, e), run.silver(e))
+    assert same_rows(read_quarantine(spark, layout), run.quarantine)
