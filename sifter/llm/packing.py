@@ -95,7 +95,7 @@ def possible_cuts(sentences: np.ndarray, ends: np.ndarray, gap: int) -> tuple[li
     end within the same ``CLOSE_CUTS`` tokens, the last one counts.
     """
     slot = sentences // CLOSE_CUTS
-    sentences = sentences[np.r_[slot[1:] != slot[:-1], np.ones(len(slot) > 0, bool)]]
+    sentences = sentences[np.r_[slot[1:] != slot[:-1], np.ones(min(len(slot), 1), bool)]]
     at = np.union1d(np.r_[0, ends], sentences)
     room = np.diff(at)
     extra = (room - 1) // gap
