@@ -7,15 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sifter.llm.credentials import FORMAT_KIND, KINDS, find_credentials
+from sifter.llm.decontamination import find_test_items
 from sifter.llm.divergence import DOCUMENT_COUNTS, document_features, judge, language_references
 from sifter.llm.packing import pack_documents
 from sifter.llm.tables import stored
 from sifter.llm.token_counts import count_tokens
+from sifter.llm.url_filter import judge_urls
 
 # Environment variable with the folder of tokenizer files.
 TOKENIZERS = "TOKENIZER_DIR"
 TOKEN_LIMIT = 512
 
+# Host and path starts with a fixed verdict; the longest one that fits a page decides.
+SITE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -53,3 +59,31 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the words inside passages of test items and which items they come from."""
+    found = find_test_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    n_hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
+    return found.select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
+    )
+
+
+def credential_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document: counts per pattern and the positions of all finds."""
+    found = find_credentials(_table(spark, folder, "documents").select("doc_id", "text"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("spans", lambda s: s["kind"] != FORMAT_KIND)
+    return found.select(
+        "doc_id", *map(count, KINDS), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
+    )
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path, site rule and verdict for the address of every page."""
+    pages = _table(spark, folder, "pages").select("page_id", "url")
+    verdicts = judge_urls(pages, SITE_RULES)
+    return verdicts.select("page_id", "host", "path", "rule", "verdict", "strict_terms", "soft_terms")
