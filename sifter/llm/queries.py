@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from sifter.llm.credentials import FORMAT_KIND, KINDS, find_credentials
 from sifter.llm.decontamination import find_test_items
 from sifter.llm.divergence import DOCUMENT_COUNTS, document_features, judge, language_references
+from sifter.llm.line_chunks import remove_repeated_chunks
 from sifter.llm.packing import pack_documents
+from sifter.llm.simhash import near_duplicates
 from sifter.llm.tables import stored
 from sifter.llm.token_counts import count_tokens
 from sifter.llm.url_filter import judge_urls
@@ -87,3 +89,15 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     pages = _table(spark, folder, "pages").select("page_id", "url")
     verdicts = judge_urls(pages, SITE_RULES)
     return verdicts.select("page_id", "host", "path", "rule", "verdict", "strict_terms", "soft_terms")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    groups = near_duplicates(_table(spark, folder, "documents"), shingle_words=4, max_distance=4)
+    return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the line chunks that an earlier document already has."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return remove_repeated_chunks(docs).select("doc_id", "text", "removed_lines")
