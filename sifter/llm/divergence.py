@@ -130,11 +130,13 @@ def language_references(
 
     Only the languages of ``common_words`` get a row, so the result has at most that many rows.
     """
-    mean = lambda name, n: F.array(*[F.avg(F.get(name, F.lit(i))) for i in range(n)]).alias(name)
+    long = F.col("n_words") >= min_words
+    mean = lambda name, n: F.array(*[F.avg(F.when(long, F.get(name, F.lit(i)))) for i in range(n)]).alias(name)
     return (
-        features.where((F.col("n_words") >= min_words) & F.col("row")[lang_col].isin(list(common_words)))
+        features.where(F.col("row")[lang_col].isin(list(common_words)))
         .groupBy(F.col("row")[lang_col].alias("lang"))
         .agg(mean("classes", len(CLASSES) + 2), mean("common", len(_vocabulary(common_words)) + 1))
+        .where(F.get("classes", F.lit(0)).isNotNull())
     )
 
 
@@ -177,3 +179,13 @@ def judge(
     within = lambda name, most: F.coalesce(F.col(name) <= most, F.lit(True))
     near = within("class_distance", max_class_distance) & within("common_distance", max_common_distance)
     return judged.withColumn("kept", ~F.col("base_failed") & near).drop("_references")
+
+
+def passing_rows(judged: DataFrame) -> DataFrame:
+    """The input rows that were kept.
+
+    The row number is always true in the condition. It stops Spark from moving the condition
+    below the features, where every step would be computed again for each of its uses.
+    """
+    numbered = judged.select("row", "kept", F.monotonically_increasing_id().alias("number"))
+    return numbered.where(F.col("kept") & (F.col("number") >= 0)).select("row.*")

@@ -11,6 +11,7 @@ from sifter.llm.credentials import FORMAT_KIND, KINDS, find_credentials
 from sifter.llm.decontamination import find_test_items
 from sifter.llm.divergence import DOCUMENT_COUNTS, document_features, judge, language_references
 from sifter.llm.line_chunks import remove_repeated_chunks
+from sifter.llm.line_quality import score_documents
 from sifter.llm.packing import pack_documents
 from sifter.llm.simhash import near_duplicates
 from sifter.llm.tables import stored
@@ -101,3 +102,12 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the line chunks that an earlier document already has."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return remove_repeated_chunks(docs).select("doc_id", "text", "removed_lines")
+
+
+def line_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document; a third of the documents is held out from training."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    scores = score_documents(
+        _table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "labels").where(~held_out)
+    )
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

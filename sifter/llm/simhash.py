@@ -124,8 +124,8 @@ def near_duplicates(
     """Groups of documents whose fingerprints are linked by at most ``max_distance`` differing bits.
 
     One row per input row: the columns of ``keep`` (output name to input column), of which the
-    first orders the documents, ``fingerprint``, and ``component_id``, the smallest such value in
-    the group (a document without near copies has its own). Groups are transitive. Equal
+    first orders the documents, ``fingerprint``, ``component_id``, the smallest such value in the
+    group (a document without near copies has its own), and ``group``, a number of the group. Groups are transitive. Equal
     fingerprints are compared once, however many documents share them. Texts without words,
     NULL included, have fingerprint zero and form a group with any others near zero.
     """
@@ -139,5 +139,25 @@ def near_duplicates(
     )
     rooted = stored(rooted, "roots")
     least = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = stored(rooted.join(least, "root").select("fingerprint", "component_id"), "components")
-    return prints.join(named, "fingerprint").select(*keep, "fingerprint", "component_id")
+    named = rooted.join(least, "root").select("fingerprint", F.col("root").alias("group"), "component_id")
+    return prints.join(stored(named, "components"), "fingerprint").select(*keep, "fingerprint", "component_id", "group")
+
+
+def one_per_group(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one document of each near-duplicate group: the one with the smallest id.
+
+    Documents without an id come last, and equal ids are told apart by their texts; of rows that
+    agree in both, one stays.
+    """
+    keyed = docs.select(
+        F.struct("*").alias("row"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("key"), F.col(text_col).alias("text")
+    )
+    groups = near_duplicates(keyed, shingle_words, max_distance, {"id": "id", "key": "key"})
+    first = groups.groupBy("group").agg(F.min(F.struct(F.isnull("id"), "id", "key")).alias("first"))
+    first = stored(first.select("first.id", "first.key"), "kept")
+    same = lambda a, b: a["id"].eqNullSafe(b["id"]) & a["key"].eqNullSafe(b["key"])
+    kept = keyed.join(first, same(keyed, first), "left_semi")
+    repeated = groups.groupBy("id", "key").count().where("count > 1")
+    if not first.join(repeated, same(first, repeated), "left_semi").isEmpty():
+        kept = kept.dropDuplicates(["id", "key"])
+    return kept.select("row.*")
