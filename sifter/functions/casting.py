@@ -14,13 +14,23 @@ from sifter.functions.text import ColumnOrName, _col
 ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?$"
 
 
+# A plain decimal number: no exponent, type suffix or hexadecimal form.
+DECIMAL_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)\s*$"
+NOT_A_NUMBER = r"^\s*NaN\s*$"
+
+
 def safe_cast(c: ColumnOrName, data_type: str) -> Column:
     """Cast text to ``data_type``; surrounding white space is ignored and bad input gives NULL.
 
     Whole-number types reject fractions ('2.5') and overflow; decimals reject currency signs and
-    comma separators; doubles accept 'NaN'.
+    comma separators; doubles accept 'NaN'. Numbers in scientific notation or with a type suffix
+    ('1e2', '12.5d') are not plain decimal text and give NULL.
     """
-    return _col(c).cast("string").try_cast(data_type)
+    text = _col(c).cast("string")
+    typed = text.try_cast(data_type)
+    if data_type == "double":
+        return F.when(text.rlike(DECIMAL_TEXT) | text.rlike(NOT_A_NUMBER), typed)
+    return F.when(text.rlike(DECIMAL_TEXT), typed) if data_type.startswith("decimal") else typed
 
 
 def parse_timestamp(c: ColumnOrName) -> Column:

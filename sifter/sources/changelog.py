@@ -96,19 +96,23 @@ MAX_LISTED_COMMITS = 10_000
 
 
 def appended_rows(log: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Rows of commits whose rows are all inserts; a rewrite commit is dropped whole.
+    """Rows of commits whose rows are all inserts; a rewrite commit is dropped whole."""
+    return without_commits(log, rewrite_commits(log), max_broadcast_rows)
 
-    The distinct rewrite commits are looked up first (a scan of two narrow columns). When there
-    are at most ``MAX_LISTED_COMMITS`` of them they become a literal ``NOT IN`` filter that Spark
-    pushes into the Parquet scan, so the change log is neither joined nor shuffled; beyond that
-    the set is broadcast after a size check, or joined by commit as a last resort.
+
+def without_commits(log: DataFrame, skipped: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Rows of ``log`` whose commit is not in ``skipped`` (distinct ``_commit`` values).
+
+    When there are at most ``MAX_LISTED_COMMITS`` of them they become a literal ``NOT IN`` filter
+    that Spark pushes into the Parquet scan, so the change log is neither joined nor shuffled;
+    beyond that the set is broadcast after a size check, or joined by commit as a last resort.
     """
-    skipped = rewrite_commits(log)
     listed = [r[0] for r in skipped.limit(MAX_LISTED_COMMITS + 1).collect()]
     if len(listed) <= MAX_LISTED_COMMITS:
         commit = F.col("_commit")
         return log.where(commit.isNull() | ~commit.isin(listed)) if listed else log
-    return log.join(broadcast_if_small(skipped, max_broadcast_rows), on="_commit", how="left_anti")
+    kept = log.join(broadcast_if_small(skipped, max_broadcast_rows), on="_commit", how="left_anti")
+    return kept.select(log.columns)
 
 
 def commit_summary(log: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ rows.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -44,8 +46,28 @@ def latest_version(spark: SparkSession, table: str, before: int | None = None) -
     return done[-1] if done else None
 
 
+def _save_schema(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    fs, p = _fs(spark, f"{path}/_schema.json")
+    out = fs.create(p, True)
+    out.write(bytearray(schema.json(), "utf-8"))
+    out.close()
+
+
+def _saved_schema(spark: SparkSession, path: str) -> T.StructType | None:
+    fs, p = _fs(spark, f"{path}/_schema.json")
+    if not fs.exists(p):
+        return None
+    source = fs.open(p)
+    text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+    source.close()
+    return T.StructType.fromJson(json.loads(text))
+
+
 def read_version(spark: SparkSession, table: str, version: int) -> DataFrame:
-    return spark.read.parquet(f"{table}/v={version}")
+    """One version of a table. An empty partitioned one has no data file to take columns from."""
+    path = f"{table}/v={version}"
+    schema = _saved_schema(spark, path)
+    return spark.read.schema(schema).parquet(path) if schema else spark.read.parquet(path)
 
 
 def read_latest(
@@ -62,6 +84,8 @@ def write_version(df: DataFrame, table: str, version: int, partition_by: tuple[s
     """Write version ``version`` of a table, optionally laid out in folders by ``partition_by``."""
     path = f"{table}/v={version}"
     df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    if partition_by:
+        _save_schema(df.sparkSession, path, df.schema)
     return path
 
 

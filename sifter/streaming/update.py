@@ -10,10 +10,13 @@ Folder layout under ``root``::
 
     _checkpoints/<layer>_<entity>/        streaming checkpoints
     bronze/<entity>/batch=<id>/           appended source rows with lineage (append-only)
+    bronze_rewrites/<entity>/batch=<id>/  commits found to be upstream rewrites, whose rows are hidden
     silver/<entity>/v=<id>/               snapshot after micro-batch <id> (latest complete wins)
     quarantine/entity=<entity>/batch=<id>/rejected rows (append-only, partitioned by entity)
     metrics/entity=<entity>/batch=<id>/   rule pass/fail counts of each micro-batch
     gold/<report>/v=<n>/                  report after update <n>
+    report_sources/v=<n>/                 silver versions that the reports of update <n> were built from
+    report_checks/batch=<n>/              violations counted by the report checks of update <n>
 """
 
 from __future__ import annotations
@@ -35,7 +38,14 @@ from sifter.plans.entities import SPECS, UPDATE_ORDER, EntitySpec, check_entity,
 from sifter.plans.retail import DEFAULT_NOW, clock
 from sifter.session import ensure_utc
 from sifter.sources import store
-from sifter.sources.changelog import RAW_SCHEMAS, ChangeFeed, appended_rows, with_lineage
+from sifter.sources.changelog import (
+    RAW_SCHEMAS,
+    ChangeFeed,
+    read_feed,
+    rewrite_commits,
+    with_lineage,
+    without_commits,
+)
 from sifter.streaming.changes import recoverable_orphans, supplier_warning_drift, touched_dates
 
 QUARANTINE_SCHEMA = T.StructType(
@@ -95,6 +105,9 @@ class Layout:
     def bronze(self, entity: str) -> str:
         return f"{self.root}/bronze/{entity}"
 
+    def rewrites(self, entity: str) -> str:
+        return f"{self.root}/bronze_rewrites/{entity}"
+
     def silver(self, entity: str) -> str:
         return f"{self.root}/silver/{entity}"
 
@@ -106,6 +119,14 @@ class Layout:
     def metrics(self) -> str:
         return f"{self.root}/metrics"
 
+    @property
+    def report_checks(self) -> str:
+        return f"{self.root}/report_checks"
+
+    @property
+    def report_sources(self) -> str:
+        return f"{self.root}/report_sources"
+
     def gold(self, report: str) -> str:
         return f"{self.root}/gold/{report}"
 
@@ -139,17 +160,23 @@ def start_ingest(
     """Start the bronze stream of one change feed; returns the running query.
 
     The source is read as a file stream with its declared schema; each micro-batch drops the
-    commits that hold an update or delete row (a commit's rows arrive together in one file of a
-    delivery), adds ``_source_table`` and ``_ingested_at`` (the run clock ``now``, else the
+    commits that hold an update or delete row anywhere in the files delivered so far, adds ``_source_table`` and ``_ingested_at`` (the run clock ``now``, else the
     micro-batch's current time) and overwrites its own batch folder, so a replay adds nothing
-    twice. ``max_files_per_batch`` bounds a micro-batch when a large backlog is first loaded.
+    twice. Every batch also records the rewrite commits it has seen, so that ``read_bronze`` hides
+    rows of a commit that only a later file shows to be a rewrite. ``max_files_per_batch`` bounds a
+    micro-batch when a large backlog is first loaded.
     """
     target = layout.bronze(feed.entity)
     source_table = feed.table
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with cache_scope():
-            rows = with_lineage(appended_rows(batch), source_table, now)
+            first = batch.agg(F.min("_commit")).first()[0]
+            delivered = read_feed(spark, feed).where(F.col("_commit") >= first)
+            rewrites = rewrite_commits(delivered if first is not None else batch)
+            store.write_batch(rewrites, layout.rewrites(feed.entity), batch_id)
+            skipped = spark.read.schema(rewrites.schema).parquet(f"{layout.rewrites(feed.entity)}/batch={batch_id}")
+            rows = with_lineage(without_commits(batch, skipped), source_table, now)
             store.write_batch(rows, target, batch_id)
 
     reader = spark.readStream.schema(RAW_SCHEMAS[feed.entity]).option("pathGlobFilter", feed.glob)
@@ -171,7 +198,10 @@ def ingest(spark: SparkSession, feed: ChangeFeed, layout: Layout, now: Column |
 
 
 def read_bronze(spark: SparkSession, layout: Layout, entity: str) -> DataFrame:
-    return store.read_batches(spark, layout.bronze(entity), bronze_schema(entity))
+    """Ingested rows, without commits that have turned out to be rewrites since."""
+    rows = store.read_batches(spark, layout.bronze(entity), bronze_schema(entity))
+    rewrites = store.read_batches(spark, layout.rewrites(entity), T.StructType([bronze_schema(entity)["_commit"]]))
+    return without_commits(rows, rewrites.distinct())
 
 
 def read_silver(spark: SparkSession, layout: Layout, entity: str, before: int | None = None) -> DataFrame | None:
@@ -303,26 +333,37 @@ def franchise_daily_touched(
     return kept.select(*previous.columns).unionByName(fresh)
 
 
-def refresh_reports(
-    spark: SparkSession, layout: Layout, touched_since: Mapping[str, int | None] | None = None
-) -> dict[str, DataFrame]:
+def report_sources(spark: SparkSession, layout: Layout) -> dict[str, int]:
+    """Silver versions that the current shop-day report was built from; empty if not known."""
+    version = store.latest_version(spark, layout.gold("franchise_daily"))
+    if version is None or version not in store.versions(spark, layout.report_sources):
+        return {}
+    return {r["entity"]: r["silver_version"] for r in store.read_version(spark, layout.report_sources, version).collect()}
+
+
+def refresh_reports(spark: SparkSession, layout: Layout, touched_dates_only: bool = False) -> dict[str, DataFrame]:
     """Recompute the sales and data-quality reports from the stored silver, bronze and quarantine.
 
-    With ``touched_since`` (silver versions at the previous refresh) the shop-day report is
-    refreshed by rewriting only the sale dates touched since then.
+    With ``touched_dates_only`` the shop-day report recomputes only the sale dates touched since
+    the silver versions that the stored report was built from, which are kept with each refresh.
+    An update that stopped before its reports is therefore caught up by the next one. The counted
+    report checks of every refresh are stored under its version.
     """
     silver = silver_tables(spark, layout)
     tx, fr, sup = silver["transactions"], silver["franchises"], silver["suppliers"]
     version = max(store.next_version(spark, layout.gold(r)) for r in SALES_REPORTS + DQ_REPORTS)
     out: dict[str, DataFrame] = {}
+    sources = [(e, store.latest_version(spark, layout.silver(e))) for e in ("transactions", "franchises")]
 
     def franchise_chain() -> None:
-        daily = franchise_daily_touched(spark, layout, touched_since) if touched_since else None
+        daily = franchise_daily_touched(spark, layout, report_sources(spark, layout)) if touched_dates_only else None
         if daily is None:
             daily = reports.franchise_daily(tx, fr, gate=False)
         out["franchise_daily"] = publish(
             spark, daily, layout.gold("franchise_daily"), version, reports.franchise_daily_gates()
         )
+        built_from = spark.createDataFrame(sources, "entity string, silver_version int")
+        store.write_version(built_from, layout.report_sources, version)
         out["franchise_performance"] = publish(
             spark,
             reports.franchise_performance(out["franchise_daily"], fr, sup, gate=False),
@@ -365,6 +406,7 @@ def refresh_reports(
         chains = (franchise_chain, product_chain, payment, quality)
         for done in [pool.submit(scoped(chain)) for chain in chains]:
             done.result()
+    store.write_batch(report_expectation_counts(spark, layout), layout.report_checks, version)
     return out
 
 
@@ -399,6 +441,7 @@ def run_update(
     now: datetime | str | Column | None = DEFAULT_NOW,
     touched_dates_only: bool = False,
     max_files_per_batch: int | None = None,
+    specs: Mapping[str, EntitySpec] = SPECS,
 ) -> DataFrame:
     """One triggered update of all seventeen datasets under ``root``, in dependency order.
 
@@ -406,19 +449,19 @@ def run_update(
     a stopped run restarts from the checkpoints and finishes with the same result. With
     ``touched_dates_only`` the shop-day report rewrites only the sale dates this update touched.
     ``max_files_per_batch`` splits a large backlog of source files into several micro-batches.
+    ``specs`` may replace how an entity is curated, such as with card numbers cut to four digits.
     """
     ensure_utc(spark)
     layout = Layout(root)
     clock_col = clock(now)
-    before = {e: store.latest_version(spark, layout.silver(e)) for e in ("transactions", "franchises")}
     # Sources are independent: their streams run side by side. Entities then run in waves, each
     # after the entities it references.
     _await_all(
         [start_ingest(spark, feeds[e], layout, clock_col, max_files_per_batch) for e in UPDATE_ORDER]
     )
     for wave in update_waves():
-        _await_all([start_curate(spark, SPECS[e], layout, clock_col, max_files_per_batch) for e in wave])
-    refresh_reports(spark, layout, before if touched_dates_only else None)
+        _await_all([start_curate(spark, specs[e], layout, clock_col, max_files_per_batch) for e in wave])
+    refresh_reports(spark, layout, touched_dates_only)
     return dataset_counts(spark, layout)
 
 

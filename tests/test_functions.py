@@ -100,3 +100,10 @@ def test_email_pattern_needs_a_real_dot(spark):
 def test_one_of_with_and_without_null(spark):
     assert values(spark, ["male", None, "f"], one_of("x", ["male", "female"], allow_null=True)) == [True, True, False]
     assert values(spark, ["Y", None], one_of("x", ["Y", "N"])) == [True, None]
+
+
+def test_only_plain_decimal_text_is_a_number(spark):
+    df = spark.createDataFrame([("12.5",), (" -3 ",), ("12.5d",), ("0x1p3",), ("1e2",), ("$4",), ("NaN",)], "t string")
+    typed = df.select(safe_cast("t", "double").alias("x"), safe_cast("t", "decimal(10,2)").alias("y")).collect()
+    assert [r.x for r in typed[:6]] == [12.5, -3.0, None, None, None, None] and typed[6].x != typed[6].x
+    assert [r.y and float(r.y) for r in typed] == [12.5, -3.0, None, None, None, None, None]

@@ -11,7 +11,7 @@ from sifter.operators.quality import ExpectationFailed
 from sifter.plans import reports
 from sifter.plans.retail import RetailRun
 from sifter.sources import store
-from sifter.sources.changelog import ChangeFeed, read_change_log, table_feeds
+from sifter.sources.changelog import RAW_SCHEMAS, ChangeFeed, read_change_log, table_feeds
 from sifter.streaming import update
 from sifter.streaming.update import Layout, read_quarantine, read_silver, run_update
 
@@ -140,3 +140,58 @@ def test_backlog_split_into_micro_batches_gives_the_same_tables(spark, sf001, tm
     for e in ENTITIES:
         assert same_rows(read_silver(spark, layout, e), run.silver(e))
     assert same_rows(read_quarantine(spark, layout), run.quarantine)
+
+
+def supplier_rows(spark, rows):
+    """Made-up supplier log rows of (commit, change type, supplier id)."""
+    schema = RAW_SCHEMAS["suppliers"]
+    known = {"_commit": 0, "_change_type": 1, "supplierID": 2}
+    return spark.createDataFrame([tuple(r[known[n]] if n in known else None for n in schema.names) for r in rows], schema)
+
+
+@pytest.mark.parametrize("delivered", ["at once", "file by file", "in two runs"])
+def test_rewrite_commit_in_two_files_is_skipped_whole(spark, tmp_path, delivered):
+    folder, layout = f"{tmp_path}/feed", Layout(f"{tmp_path}/data")
+    feed = ChangeFeed("suppliers", f"{folder}/*", "*.parquet")
+    clock = F.lit(CUT)
+
+    def take(files_per_batch=None):
+        update._await_all([update.start_ingest(spark, feed, layout, clock, files_per_batch)])
+
+    supplier_rows(spark, [(1, "insert", "1"), (2, "insert", "3")]).coalesce(1).write.parquet(f"{folder}/a")
+    if delivered == "in two runs":
+        take()
+    supplier_rows(spark, [(2, "update", "1")]).coalesce(1).write.parquet(f"{folder}/b")
+    take(1 if delivered == "file by file" else None)
+    assert [r["supplierID"] for r in update.read_bronze(spark, layout, "suppliers").collect()] == ["1"]
+
+
+def test_report_catches_up_after_an_update_that_stopped_before_it(spark, sf001, tmp_path, monkeypatch):
+    feeds, layout = deliver(spark, sf001, f"{tmp_path}/feeds", 1), Layout(f"{tmp_path}/data")
+    run_update(spark, feeds, layout.root)
+    deliver(spark, sf001, f"{tmp_path}/feeds", 2)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(update, "refresh_reports", stop)
+        with pytest.raises(KeyboardInterrupt):
+            run_update(spark, feeds, layout.root, touched_dates_only=True)
+    run_update(spark, feeds, layout.root, touched_dates_only=True)
+    stored = store.read_latest(spark, layout.gold("franchise_daily"))
+    tables = [read_silver(spark, layout, e) for e in ("transactions", "franchises")]
+    assert same_rows(stored, reports.franchise_daily(*tables), drop=())
+
+
+def test_empty_partitioned_version_can_be_read(spark, tmp_path):
+    empty = spark.createDataFrame([], "id bigint, day date")
+    store.write_version(empty, f"{tmp_path}/t", 0, ("day",))
+    assert dict(store.read_latest(spark, f"{tmp_path}/t").dtypes) == {"id": "bigint", "day": "date"}
+
+
+def test_each_update_stores_its_report_checks(spark, single):
+    layout = single[0]
+    checks = spark.read.parquet(layout.report_checks)
+    assert {r["report"] for r in checks.collect()} == {"franchise_daily", "payment_daily", "dq_entities"}
+    assert checks.select("batch").distinct().count() == 2
