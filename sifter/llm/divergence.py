@@ -166,7 +166,8 @@ def judge(
     ``max_repeated_percent`` percent of repeated words. The distances are those to the closest
     reference, NULL below ``class_min_chars`` characters or ``common_min_words`` words, or
     without any reference. ``kept`` is true for texts that pass the base rules and exceed
-    neither distance. Equal texts are judged alike; an empty table gives an empty result.
+    neither distance. Equal texts are judged alike; an empty table gives an empty result. To filter
+    on a verdict, use :func:`passing_rows`, or store the result first.
     """
     known = references.agg(F.collect_list(F.struct("classes", "common")).alias("_references"))
     closest = lambda name: F.array_min(F.transform("_references", lambda r: js_distance(F.col(name), r[name])))
