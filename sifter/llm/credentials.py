@@ -51,9 +51,13 @@ def find_patterns(text: str | None) -> list[tuple[str, int, int, str]]:
             out += [(kind, *m.span(), m[0]) for m in _long_hex.finditer(text)]
         elif kind == "assign" or "AKIA" in text:
             out += [(kind, *m.span(), m[group]) for m in pattern.finditer(text) if len(m[group]) >= least]
-    taken = [(a, b) for _, a, b, _ in out]
+    # Both lists run from left to right, so each found span is passed once.
+    taken, nth, last_end = sorted((a, b) for _, a, b, _ in out), 0, 0
     for m in _candidate.finditer(text):
-        if all(m.end() <= a or b <= m.start() for a, b in taken):
+        while nth < len(taken) and taken[nth][0] < m.end():
+            last_end = max(last_end, taken[nth][1])
+            nth += 1
+        if last_end <= m.start():
             out.append(("", *m.span(), m[0]))
     return out
 

@@ -14,7 +14,7 @@ from sifter.llm.tables import stored
 
 CALLS = "array<struct<id:string,name:string,arguments:string>>"
 # An argument of this form stands for the result of the call whose id it names.
-REFERENCE = r'"\\$result:([^"]+)"'
+REFERENCE = r'"\$result:([^"]+)"'
 
 
 def json_type(value: Column) -> Column:
@@ -80,7 +80,7 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     )
     calls = _nth(calls, "turn", "position", "tool", "arguments").withColumns({
         "key": F.xxhash64("conv_id", "call_id", "nth"),
-        "references": F.regexp_extract_all("arguments", F.lit(REFERENCE.replace("\\\\", "\\"))),
+        "references": F.regexp_extract_all("arguments", F.lit(REFERENCE)),
     })
     calls = stored(calls, "calls")
     results = _nth(
