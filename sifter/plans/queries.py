@@ -10,15 +10,17 @@ tables incrementally.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sifter.plans import analysis, lineage, monitoring, reports
+from sifter.plans import analysis, history, lineage, monitoring, planning, reports
 from sifter.plans.entities import SPECS, UPDATE_ORDER, curate_entity as curate_with_spec
 from sifter.operators.relational import materialize
 from sifter.plans.retail import RetailRun
-from sifter.session import ensure_utc
+from sifter.session import ensure_utc, new_root
+from sifter.sources import store
 
 # Moment of the past view of silver sales.
 AS_OF_CUT = datetime(2024, 3, 10, 0, 0, 0)
@@ -362,3 +364,60 @@ def card_number_exposure(spark: SparkSession, folder: str) -> DataFrame:
     run = retail_run(spark, folder)
     return monitoring.card_number_exposure(run.bronze("transactions"), run.quarantine, run.silver("transactions"))
 
+
+# History of the dimensions, and planning
+
+
+def stored_histories(run: RetailRun, root: str, entities: tuple[str, ...]) -> dict[str, DataFrame]:
+    """Write the version history of each entity, with all its business columns, and read it back."""
+    out = {}
+    for entity in entities:
+        found = history.versions(run.checked(entity), run.bronze(entity), run.specs[entity])
+        store.write_version(found, f"{root}/{entity}", 0)
+        out[entity] = store.read_version(found.sparkSession, f"{root}/{entity}", 0)
+    return out
+
+
+def dimension_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every valid version of suppliers, shops and customers, when it held and what changed."""
+    tables = stored_histories(
+        retail_run(spark, folder), new_root(spark, "history"), ("suppliers", "franchises", "customers")
+    )
+    return history.version_list(tables)
+
+
+def unapproved_supply_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Per supplier and shop, sales made while the shop's supplier was not approved."""
+    run = retail_run(spark, folder)
+    tables = stored_histories(run, new_root(spark, "history"), ("suppliers", "franchises"))
+    return history.unapproved_supply_sales(run.silver("transactions"), tables["franchises"], tables["suppliers"])
+
+
+def shop_opening_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Per shop, the time from its first delivered sale to its own first valid record."""
+    run = retail_run(spark, folder)
+    return history.shop_opening_gap(run.bronze("transactions"), run.checked("franchises"), run.bronze("franchises"))
+
+
+def unapplied_rewrites(spark: SparkSession, folder: str) -> DataFrame:
+    """Records changed or deleted by upstream rewrites that silver still shows as before."""
+    run = retail_run(spark, folder)
+    parts = [history.unapplied_rewrites(run.raw[e], run.silver(e), run.specs[e]) for e in UPDATE_ORDER]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products that the same loyalty customers buy, with their lift over chance."""
+    return planning.products_bought_together(retail_run(spark, folder).silver("transactions"))
+
+
+def nearest_supplier(spark: SparkSession, folder: str) -> DataFrame:
+    """Per shop, the nearest approved supplier of its ingredient beside its present one."""
+    run = retail_run(spark, folder)
+    return planning.nearest_supplier(run.silver("franchises"), run.silver("suppliers"))
+
+
+def source_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaps, distinct values, lengths and the most frequent value of every delivered column."""
+    run = retail_run(spark, folder)
+    return planning.source_profile({f"raw_{e}": run.bronze(e) for e in UPDATE_ORDER})
