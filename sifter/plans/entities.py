@@ -9,7 +9,7 @@ current valid row per key) and the rejects headed for quarantine.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,7 +53,10 @@ Enricher = Callable[[DataFrame, Mapping[str, DataFrame], int], DataFrame]
 
 @dataclass(frozen=True)
 class EntitySpec:
-    """What curating one entity means. Columns are built lazily, on an active session."""
+    """What curating one entity means. Columns are built lazily, on an active session.
+
+    ``source`` names the entity whose delivered rows are curated, if that is another one.
+    """
 
     name: str
     key: str
@@ -65,6 +68,11 @@ class EntitySpec:
     lookups: tuple[str, ...] = ()
     redact: Callable[[], dict[str, Column]] = field(default=dict)
     partition_by: tuple[str, ...] = ()
+    source: str = ""
+
+    @property
+    def delivered_as(self) -> str:
+        return self.source or self.name
 
     @property
     def typed_names(self) -> list[str]:
@@ -286,6 +294,21 @@ TRANSACTIONS = EntitySpec(
 )
 
 
+def _product_columns() -> dict[str, Column]:
+    return {"product": clean_text("product"), "unit_price": safe_cast("unitPrice", "decimal(10,2)")}
+
+
+def _product_rules(now: Column) -> list[Rule]:
+    return [
+        Rule("product_not_null", not_null("product")),
+        Rule("unit_price_positive", in_range("unit_price", low=0, strict=True)),
+    ]
+
+
+# The price list, taken from the sales. An update curates it only when asked to.
+PRODUCTS = EntitySpec("products", "product", _product_columns, _product_rules, source="transactions")
+
+
 def redact_card_numbers() -> dict[str, Column]:
     """Cut the card number to its last four characters before the raw record is made."""
     return {"cardNumber": mask_keep_last("cardNumber", 4)}
@@ -299,10 +322,7 @@ UPDATE_ORDER = ("suppliers", "franchises", "customers", "transactions")
 
 def with_redaction(spec: EntitySpec, redact: Callable[[], dict[str, Column]]) -> EntitySpec:
     """The same entity with columns masked before its raw record and fingerprint are made."""
-    return EntitySpec(
-        spec.name, spec.key, spec.typed, spec.rules, spec.warnings, spec.extra, spec.enrich,
-        spec.lookups, redact, spec.partition_by,
-    )
+    return replace(spec, redact=redact)
 
 
 def rule_names(spec: EntitySpec, now: Column) -> Sequence[str]:

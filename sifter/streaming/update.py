@@ -142,12 +142,17 @@ def _await_all(queries) -> None:
         raise errors[0]
 
 
-def update_waves(entities=UPDATE_ORDER) -> list[list[str]]:
+def update_waves(specs: Mapping[str, EntitySpec] = SPECS) -> list[list[str]]:
     """Entities grouped so that each group only references entities of earlier groups."""
-    level: dict[str, int] = {}
-    for e in entities:
-        level[e] = 1 + max((level[d] for d in SPECS[e].lookups), default=-1)
-    return [[e for e in entities if level[e] == n] for n in range(max(level.values()) + 1)]
+    waves: list[list[str]] = []
+    done: set[str] = set()
+    while len(done) < len(specs):
+        wave = [e for e, spec in specs.items() if e not in done and done.issuperset(spec.lookups)]
+        if not wave:
+            raise ValueError(f"these entities reference each other or unknown ones: {sorted(specs.keys() - done)}")
+        waves.append(wave)
+        done.update(wave)
+    return waves
 
 
 def start_ingest(
@@ -204,10 +209,15 @@ def read_bronze(spark: SparkSession, layout: Layout, entity: str) -> DataFrame:
     return without_commits(rows, rewrites.distinct())
 
 
-def read_silver(spark: SparkSession, layout: Layout, entity: str, before: int | None = None) -> DataFrame | None:
-    """The current silver snapshot of ``entity`` (or the last one below micro-batch ``before``)."""
+def read_silver(
+    spark: SparkSession, layout: Layout, entity: str, before: int | None = None, spec: EntitySpec | None = None
+) -> DataFrame | None:
+    """The current silver snapshot of ``entity`` (or the last one below micro-batch ``before``).
+
+    ``spec`` is needed for an entity that is not one of the retail chain's four.
+    """
     df = store.read_latest(spark, layout.silver(entity), before=before)
-    return None if df is None else df.select(*SPECS[entity].silver_columns())
+    return None if df is None else df.select(*(spec or SPECS[entity]).silver_columns())
 
 
 def read_silver_version(spark: SparkSession, layout: Layout, entity: str, version: int) -> DataFrame:
@@ -223,7 +233,12 @@ def read_metrics(spark: SparkSession, layout: Layout) -> DataFrame:
 
 
 def start_curate(
-    spark: SparkSession, spec: EntitySpec, layout: Layout, now: Column, max_files_per_batch: int | None = None
+    spark: SparkSession,
+    spec: EntitySpec,
+    layout: Layout,
+    now: Column,
+    max_files_per_batch: int | None = None,
+    specs: Mapping[str, EntitySpec] = SPECS,
 ):
     """Start the silver stream of one entity: new bronze rows to silver, quarantine and metrics.
 
@@ -239,13 +254,13 @@ def start_curate(
         with cache_scope():
             lookups = {}
             for name in spec.lookups:
-                snapshot = read_silver(spark, layout, name)
+                snapshot = read_silver(spark, layout, name, spec=specs[name])
                 if snapshot is None:
                     raise RuntimeError(f"{entity} needs silver {name}: update it first")
                 lookups[name] = snapshot
             checked = check_entity(batch.drop("batch"), spec, now, lookups).persist()
             try:
-                current = read_silver(spark, layout, entity, before=batch_id)
+                current = read_silver(spark, layout, entity, batch_id, spec)
                 silver = current_rows(valid_versions(checked, spec), spec, current)
                 store.write_version(silver, layout.silver(entity), batch_id, spec.partition_by)
                 rejected = rejects(checked, spec, now).drop("entity")
@@ -255,11 +270,11 @@ def start_curate(
             finally:
                 checked.unpersist()
 
-    schema = bronze_schema(entity).add(T.StructField("batch", T.LongType()))
+    schema = bronze_schema(spec.delivered_as).add(T.StructField("batch", T.LongType()))
     reader = spark.readStream.schema(schema)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    stream = reader.parquet(layout.bronze(entity))
+    stream = reader.parquet(layout.bronze(spec.delivered_as))
     return (
         stream.writeStream.foreachBatch(process)
         .queryName(f"silver_{entity}_{uuid.uuid4().hex[:8]}")
@@ -441,7 +456,7 @@ def run_update(
     now: datetime | str | Column | None = DEFAULT_NOW,
     touched_dates_only: bool = False,
     max_files_per_batch: int | None = None,
-    specs: Mapping[str, EntitySpec] = SPECS,
+    specs: Mapping[str, EntitySpec] | None = None,
 ) -> DataFrame:
     """One triggered update of all seventeen datasets under ``root``, in dependency order.
 
@@ -449,7 +464,9 @@ def run_update(
     a stopped run restarts from the checkpoints and finishes with the same result. With
     ``touched_dates_only`` the shop-day report rewrites only the sale dates this update touched.
     ``max_files_per_batch`` splits a large backlog of source files into several micro-batches.
-    ``specs`` may replace how an entity is curated, such as with card numbers cut to four digits.
+    ``specs`` may replace how an entity is curated, such as with card numbers cut to four digits,
+    and add entities of the caller's own, which get a silver table, rule counts and a checkpoint
+    each and share the quarantine.
     """
     ensure_utc(spark)
     layout = Layout(root)
@@ -459,8 +476,9 @@ def run_update(
     _await_all(
         [start_ingest(spark, feeds[e], layout, clock_col, max_files_per_batch) for e in UPDATE_ORDER]
     )
-    for wave in update_waves():
-        _await_all([start_curate(spark, specs[e], layout, clock_col, max_files_per_batch) for e in wave])
+    specs = {**SPECS, **(specs or {})}
+    for wave in update_waves(specs):
+        _await_all([start_curate(spark, specs[e], layout, clock_col, max_files_per_batch, specs) for e in wave])
     refresh_reports(spark, layout, touched_dates_only)
     return dataset_counts(spark, layout)
 
