@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sifter.operators.quality import ExpectationFailed, count_violations, gated, rule_counts
-from sifter.operators.relational import broadcast_if_small, cache_scope
+from sifter.operators.relational import attach_scalars, broadcast_if_small, cache_scope
 from sifter.plans import monitoring, reports
 from sifter.plans.entities import SPECS, UPDATE_ORDER, EntitySpec, check_entity, current_rows, rejects, valid_versions
 from sifter.plans.retail import DEFAULT_NOW, clock
@@ -68,6 +68,7 @@ METRICS_SCHEMA = T.StructType(
         T.StructField("severity", T.StringType()),
         T.StructField("passed_records", T.LongType()),
         T.StructField("failed_records", T.LongType()),
+        T.StructField("update_id", T.LongType()),
     ]
 )
 
@@ -232,6 +233,25 @@ def read_metrics(spark: SparkSession, layout: Layout) -> DataFrame:
     return store.read_batches(spark, layout.metrics, METRICS_SCHEMA)
 
 
+def rule_metrics_history(spark: SparkSession, layout: Layout) -> DataFrame:
+    """Pass and fail counts of every rule in each update, zeros for an update without new rows."""
+    rule = ["entity", "rule", "severity"]
+    metrics = read_metrics(spark, layout)
+    recorded = metrics.groupBy("update_id", *rule).agg(
+        F.sum("passed_records").alias("passed_records"), F.sum("failed_records").alias("failed_records")
+    )
+    rules = attach_scalars(metrics.select(*rule).distinct(), metrics.agg(F.max("update_id").alias("updates")))
+    every = rules.select(F.explode(F.sequence(F.lit(1).cast("bigint"), "updates")).alias("update_id"), *rule)
+    return every.join(recorded, ["update_id", *rule], "left").select(
+        "update_id", *rule, *(F.coalesce(c, F.lit(0)).alias(c) for c in ("passed_records", "failed_records"))
+    )
+
+
+def next_update(spark: SparkSession, layout: Layout) -> int:
+    """Number of the next report versions; an update that stopped before its reports keeps its own."""
+    return max(store.next_version(spark, layout.gold(r)) for r in SALES_REPORTS + DQ_REPORTS)
+
+
 def start_curate(
     spark: SparkSession,
     spec: EntitySpec,
@@ -239,6 +259,7 @@ def start_curate(
     now: Column,
     max_files_per_batch: int | None = None,
     specs: Mapping[str, EntitySpec] = SPECS,
+    update_id: int = 1,
 ):
     """Start the silver stream of one entity: new bronze rows to silver, quarantine and metrics.
 
@@ -266,6 +287,7 @@ def start_curate(
                 rejected = rejects(checked, spec, now).drop("entity")
                 store.write_batch(rejected, f"{layout.quarantine}/entity={entity}", batch_id)
                 counts = rule_counts(checked, spec.rules(now), spec.warnings())
+                counts = counts.withColumn("update_id", F.lit(update_id).cast("bigint"))
                 store.write_batch(counts, f"{layout.metrics}/entity={entity}", batch_id)
             finally:
                 checked.unpersist()
@@ -366,7 +388,7 @@ def refresh_reports(spark: SparkSession, layout: Layout, touched_dates_only: boo
     """
     silver = silver_tables(spark, layout)
     tx, fr, sup = silver["transactions"], silver["franchises"], silver["suppliers"]
-    version = max(store.next_version(spark, layout.gold(r)) for r in SALES_REPORTS + DQ_REPORTS)
+    version = next_update(spark, layout)
     out: dict[str, DataFrame] = {}
     sources = [(e, store.latest_version(spark, layout.silver(e))) for e in ("transactions", "franchises")]
 
@@ -477,8 +499,11 @@ def run_update(
         [start_ingest(spark, feeds[e], layout, clock_col, max_files_per_batch) for e in UPDATE_ORDER]
     )
     specs = {**SPECS, **(specs or {})}
+    update_id = 1 + next_update(spark, layout)
     for wave in update_waves(specs):
-        _await_all([start_curate(spark, specs[e], layout, clock_col, max_files_per_batch, specs) for e in wave])
+        _await_all(
+            [start_curate(spark, specs[e], layout, clock_col, max_files_per_batch, specs, update_id) for e in wave]
+        )
     refresh_reports(spark, layout, touched_dates_only)
     return dataset_counts(spark, layout)
 
