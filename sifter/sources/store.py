@@ -1,6 +1,6 @@
 """Stored layer folders on any Hadoop-compatible file system.
 
-Plain Parquet has no atomic overwrite, so a table that is replaced (a silver snapshot, a report)
+Plain Parquet has no atomic overwrite, so a table that is replaced (a report, merged silver rows)
 is written as numbered versions ``<table>/v=<n>``; readers take the greatest version whose write
 finished (Spark's ``_SUCCESS`` marker). A failed write therefore never replaces the previous
 table, and a replayed write of version ``n`` simply rewrites ``n``. Append-only tables (bronze,
@@ -27,6 +27,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files below a folder."""
+    fs, p = _fs(spark, path)
+    return int(fs.getContentSummary(p).getLength())
+
+
 def versions(spark: SparkSession, table: str) -> list[int]:
     """Completed version numbers of a versioned table, ascending."""
     fs, p = _fs(spark, table)

@@ -3,6 +3,9 @@ orphans, warning drift and the sale dates an update touched."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,26 +67,26 @@ def supplier_warning_drift(franchises: DataFrame, suppliers: DataFrame) -> DataF
     ).where(F.col("stored_warning") == F.col("supplier_known_now"))
 
 
-def touched_dates(before_tx: DataFrame, after_tx: DataFrame, before_fr: DataFrame, after_fr: DataFrame) -> DataFrame:
-    """Sale dates whose shop-day figures may have changed between two silver snapshots.
+def touched_dates(
+    before_tx: DataFrame, new_tx: Sequence[DataFrame], before_fr: DataFrame, after_fr: DataFrame
+) -> DataFrame:
+    """Sale dates whose shop-day figures may have changed since an earlier state of silver.
 
     A date is touched when a sale of that date was inserted, replaced or moved away (either
-    version's date counts), or when a shop with sales on that date changed.
+    version's date counts), or when a shop with sales on that date changed. Stored sales are
+    searched for the few changed sales and shops only; ``new_tx`` holds the changes since.
     """
-    version = ["transaction_id", "_row_hash"]
-    b = before_tx.select(*version, "txn_date", "franchise_id")
-    a = after_tx.select(*version, "txn_date", "franchise_id")
-    changed_sales = a.join(b.select(*version), on=version, how="left_anti").unionByName(
-        b.join(a.select(*version), on=version, how="left_anti")
-    )
-    shop_cols = ["franchise_id", "_row_hash"]
-    changed_shops = (
-        after_fr.select(*shop_cols).join(before_fr.select(*shop_cols), on=shop_cols, how="left_anti")
-        .unionByName(before_fr.select(*shop_cols).join(after_fr.select(*shop_cols), on=shop_cols, how="left_anti"))
-        .select("franchise_id")
+    days = ["transaction_id", "franchise_id", "txn_date"]
+    stored = before_tx.select(*days)
+    changed = reduce(DataFrame.unionByName, [df.select(*days) for df in new_tx]) if new_tx else stored.limit(0)
+    shop = ["franchise_id", "_row_hash"]
+    before, after = before_fr.select(*shop), after_fr.select(*shop)
+    shops = after.join(before, shop, "left_anti").unionByName(before.join(after, shop, "left_anti"))
+    sales_ids = broadcast_if_small(changed.select("transaction_id").distinct())
+    shop_ids = broadcast_if_small(shops.select("franchise_id").distinct())
+    return (
+        changed.select("txn_date")
+        .unionByName(stored.join(sales_ids, "transaction_id", "left_semi").select("txn_date"))
+        .unionByName(stored.join(shop_ids, "franchise_id", "left_semi").select("txn_date"))
         .distinct()
     )
-    shop_days = a.select("franchise_id", "txn_date").unionByName(b.select("franchise_id", "txn_date")).join(
-        changed_shops, on="franchise_id", how="left_semi"
-    )
-    return changed_sales.select("txn_date").unionByName(shop_days.select("txn_date")).distinct()

@@ -11,12 +11,12 @@ Folder layout under ``root``::
     _checkpoints/<layer>_<entity>/        streaming checkpoints
     bronze/<entity>/batch=<id>/           appended source rows with lineage (append-only)
     bronze_rewrites/<entity>/batch=<id>/  commits found to be upstream rewrites, whose rows are hidden
-    silver/<entity>/v=<id>/               snapshot after micro-batch <id> (latest complete wins)
+    silver/<entity>/                      valid row versions, appended per micro-batch (``sources.keyed``)
     quarantine/entity=<entity>/batch=<id>/rejected rows (append-only, partitioned by entity)
     metrics/entity=<entity>/batch=<id>/   rule pass/fail counts of each micro-batch
     gold/<report>/v=<n>/                  report after update <n>
     report_sources/v=<n>/                 silver versions that the reports of update <n> were built from
-    report_checks/batch=<n>/              violations counted by the report checks of update <n>
+    report_checks/report=<r>/batch=<n>/   outcome of every check of report <r> in update <n>
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,10 +35,10 @@ from pyspark.sql import types as T
 from sifter.operators.quality import ExpectationFailed, count_violations, gated, rule_counts
 from sifter.operators.relational import attach_scalars, broadcast_if_small, cache_scope
 from sifter.plans import monitoring, reports
-from sifter.plans.entities import SPECS, UPDATE_ORDER, EntitySpec, check_entity, current_rows, rejects, valid_versions
+from sifter.plans.entities import SPECS, UPDATE_ORDER, EntitySpec, check_entity, rejects, valid_versions
 from sifter.plans.retail import DEFAULT_NOW, clock
 from sifter.session import ensure_utc
-from sifter.sources import store
+from sifter.sources import keyed, store
 from sifter.sources.changelog import (
     RAW_SCHEMAS,
     ChangeFeed,
@@ -211,18 +212,26 @@ def read_bronze(spark: SparkSession, layout: Layout, entity: str) -> DataFrame:
 
 
 def read_silver(
-    spark: SparkSession, layout: Layout, entity: str, before: int | None = None, spec: EntitySpec | None = None
+    spark: SparkSession,
+    layout: Layout,
+    entity: str,
+    before: int | None = None,
+    spec: EntitySpec | None = None,
+    where: Column | None = None,
 ) -> DataFrame | None:
-    """The current silver snapshot of ``entity`` (or the last one below micro-batch ``before``).
+    """The current silver rows of ``entity`` (or those before micro-batch ``before``).
 
-    ``spec`` is needed for an entity that is not one of the retail chain's four.
+    ``spec`` is needed for an entity that is not one of the retail chain's four. ``where`` selects
+    rows, pruning the day folders of silver sales where it names their day.
     """
-    df = store.read_latest(spark, layout.silver(entity), before=before)
-    return None if df is None else df.select(*(spec or SPECS[entity]).silver_columns())
+    spec = spec or SPECS[entity]
+    df = keyed.read_current(spark, layout.silver(entity), spec.key, spec.version_order(), before, where)
+    return None if df is None else df.select(*spec.silver_columns())
 
 
-def read_silver_version(spark: SparkSession, layout: Layout, entity: str, version: int) -> DataFrame:
-    return store.read_version(spark, layout.silver(entity), version).select(*SPECS[entity].silver_columns())
+def merge_silver(spark: SparkSession, layout: Layout, spec: EntitySpec) -> None:
+    """Merge the appended versions of one entity once they have grown to a share of the table."""
+    keyed.merge_if_due(spark, layout.silver(spec.name), spec.key, spec.version_order(), spec.partition_by)
 
 
 def read_quarantine(spark: SparkSession, layout: Layout) -> DataFrame:
@@ -264,9 +273,8 @@ def start_curate(
     """Start the silver stream of one entity: new bronze rows to silver, quarantine and metrics.
 
     Per micro-batch: check the rows against the current silver tables of the referenced
-    entities, upsert the valid ones into a new silver snapshot (read the latest snapshot below
-    this batch, keep the latest version per key, write version <batch id>), write the rejects and
-    the rule counts to this batch's folders. Every output is keyed by the batch id, so a
+    entities, append the latest valid version per key to silver, and write the rejects and the
+    rule counts to this batch's folders. Every output is keyed by the batch id, so a
     replayed batch reproduces the same tables.
     """
     entity = spec.name
@@ -281,9 +289,8 @@ def start_curate(
                 lookups[name] = snapshot
             checked = check_entity(batch.drop("batch"), spec, now, lookups).persist()
             try:
-                current = read_silver(spark, layout, entity, batch_id, spec)
-                silver = current_rows(valid_versions(checked, spec), spec, current)
-                store.write_version(silver, layout.silver(entity), batch_id, spec.partition_by)
+                valid, order = valid_versions(checked, spec), spec.version_order()
+                keyed.append_changes(valid, layout.silver(entity), batch_id, spec.key, order, spec.partition_by)
                 rejected = rejects(checked, spec, now).drop("entity")
                 store.write_batch(rejected, f"{layout.quarantine}/entity={entity}", batch_id)
                 counts = rule_counts(checked, spec.rules(now), spec.warnings())
@@ -340,95 +347,122 @@ def publish(
     return store.read_version(spark, table, version)
 
 
-def franchise_daily_touched(
-    spark: SparkSession, layout: Layout, before: Mapping[str, int | None]
-) -> DataFrame | None:
-    """The shop-day report with only the sale dates touched since ``before`` recomputed.
+def franchise_daily_touched(spark: SparkSession, layout: Layout, built_from: Mapping[str, int]) -> DataFrame | None:
+    """The shop-day report with only the sale dates touched since its last refresh recomputed.
 
-    ``before`` holds the silver versions of transactions and franchises the stored report was
-    built from. Untouched dates keep their stored rows; touched dates are recomputed from the
-    current silver tables. None when there is no stored report or snapshot to start from.
+    ``built_from`` holds the micro-batches of silver transactions and franchises that the stored
+    report was built from. Untouched dates keep their stored rows; touched dates are recomputed
+    from the current silver tables. None when that is not known or no report is stored.
     """
     previous = store.read_latest(spark, layout.gold("franchise_daily"))
-    if previous is None or before.get("transactions") is None or before.get("franchises") is None:
+    if previous is None or not built_from:
         return None
-    tx, fr = read_silver(spark, layout, "transactions"), read_silver(spark, layout, "franchises")
-    before_tx = read_silver_version(spark, layout, "transactions", before["transactions"])
-    before_fr = read_silver_version(spark, layout, "franchises", before["franchises"])
-    dates = touched_dates(before_tx, tx, before_fr, fr)
+    sales, shops = built_from["transactions"], built_from["franchises"]
+    table, fr = layout.silver("transactions"), read_silver(spark, layout, "franchises")
+    before_fr = read_silver(spark, layout, "franchises", before=shops + 1)
+    before_tx = keyed.read_versions(spark, table, before=sales + 1)
+    dates = touched_dates(before_tx, keyed.changes_after(spark, table, sales), before_fr, fr)
     listed = [r[0] for r in dates.limit(MAX_LISTED_DATES + 1).collect()]
     if len(listed) <= MAX_LISTED_DATES:
         # A literal list of days prunes the day folders of silver sales at planning time.
-        day = F.col("txn_date")
-        fresh_tx = tx.where(day.isin(listed)) if listed else tx.limit(0)
+        day = F.col("txn_date").isin(listed) if listed else F.lit(False)
+        fresh_tx = read_silver(spark, layout, "transactions", where=day)
         kept = previous.where(~F.col("sales_date").isin(listed)) if listed else previous
     else:
         dates = broadcast_if_small(dates)
-        fresh_tx = tx.join(dates, on="txn_date", how="left_semi")
+        fresh_tx = read_silver(spark, layout, "transactions").join(dates, on="txn_date", how="left_semi")
         kept = previous.join(dates.withColumnRenamed("txn_date", "sales_date"), on="sales_date", how="left_anti")
     fresh = reports.franchise_daily(fresh_tx, fr, gate=False)
     return kept.select(*previous.columns).unionByName(fresh)
 
 
 def report_sources(spark: SparkSession, layout: Layout) -> dict[str, int]:
-    """Silver versions that the current shop-day report was built from; empty if not known."""
+    """Silver micro-batches that the current shop-day report was built from.
+
+    Empty if not known, or if rows were accepted from quarantine since, which no micro-batch holds.
+    """
     version = store.latest_version(spark, layout.gold("franchise_daily"))
     if version is None or version not in store.versions(spark, layout.report_sources):
         return {}
-    return {r["entity"]: r["silver_version"] for r in store.read_version(spark, layout.report_sources, version).collect()}
+    stored = store.read_version(spark, layout.report_sources, version).collect()
+    if any(r["repairs"] != keyed.repairs(spark, layout.silver(r["entity"])) for r in stored):
+        return {}
+    return {r["entity"]: r["silver_batch"] for r in stored}
+
+
+def report_checks(report: str) -> dict[str, Mapping[str, Column]]:
+    """Checks of a report by action: 'fail' ones stop its refresh, 'count' ones only count rows."""
+    checks = {
+        "franchise_daily": {"fail": reports.franchise_daily_gates(), "count": reports.franchise_daily_counted()},
+        "franchise_performance": {"fail": reports.franchise_performance_gates()},
+        "payment_daily": {"count": reports.payment_daily_counted()},
+        "dq_entities": {"count": monitoring.dq_entities_counted()},
+    }
+    return checks.get(report, {})
+
+
+def refresh_report(spark: SparkSession, layout: Layout, report: str, rows: DataFrame, version: int) -> DataFrame:
+    """Publish one report and store the outcome of its checks, also when one of them stops it."""
+    checks = report_checks(report)
+
+    def record(checked: DataFrame) -> None:
+        counted = [count_violations(checked, c).withColumn("action", F.lit(action)) for action, c in checks.items()]
+        if counted:
+            store.write_batch(reduce(DataFrame.unionByName, counted), f"{layout.report_checks}/report={report}", version)
+
+    try:
+        stored = publish(spark, rows, layout.gold(report), version, checks.get("fail"))
+    except ExpectationFailed:
+        record(rows)
+        raise
+    record(stored)
+    return stored
+
+
+def report_check_history(spark: SparkSession, layout: Layout) -> DataFrame:
+    """Rows checked and rows in violation for every report check of every update."""
+    return spark.read.parquet(layout.report_checks).select(
+        (F.col("batch") + 1).cast("bigint").alias("update_id"), "report", "rule", "action", "checked_rows", "violations"
+    )
 
 
 def refresh_reports(spark: SparkSession, layout: Layout, touched_dates_only: bool = False) -> dict[str, DataFrame]:
     """Recompute the sales and data-quality reports from the stored silver, bronze and quarantine.
 
     With ``touched_dates_only`` the shop-day report recomputes only the sale dates touched since
-    the silver versions that the stored report was built from, which are kept with each refresh.
-    An update that stopped before its reports is therefore caught up by the next one. The counted
-    report checks of every refresh are stored under its version.
+    the silver rows that the stored report was built from, which are noted with each refresh.
+    An update that stopped before its reports is therefore caught up by the next one.
     """
     silver = silver_tables(spark, layout)
     tx, fr, sup = silver["transactions"], silver["franchises"], silver["suppliers"]
     version = next_update(spark, layout)
     out: dict[str, DataFrame] = {}
-    sources = [(e, store.latest_version(spark, layout.silver(e))) for e in ("transactions", "franchises")]
+    tables = {e: layout.silver(e) for e in ("transactions", "franchises")}
+    sources = [(e, keyed.newest_batch(spark, t), keyed.repairs(spark, t)) for e, t in tables.items()]
+
+    def refresh(report: str, rows: DataFrame) -> None:
+        out[report] = refresh_report(spark, layout, report, rows, version)
 
     def franchise_chain() -> None:
         daily = franchise_daily_touched(spark, layout, report_sources(spark, layout)) if touched_dates_only else None
-        if daily is None:
-            daily = reports.franchise_daily(tx, fr, gate=False)
-        out["franchise_daily"] = publish(
-            spark, daily, layout.gold("franchise_daily"), version, reports.franchise_daily_gates()
-        )
-        built_from = spark.createDataFrame(sources, "entity string, silver_version int")
+        refresh("franchise_daily", reports.franchise_daily(tx, fr, gate=False) if daily is None else daily)
+        built_from = spark.createDataFrame(sources, "entity string, silver_batch int, repairs int")
         store.write_version(built_from, layout.report_sources, version)
-        out["franchise_performance"] = publish(
-            spark,
-            reports.franchise_performance(out["franchise_daily"], fr, sup, gate=False),
-            layout.gold("franchise_performance"),
-            version,
-            reports.franchise_performance_gates(),
-        )
-        out["supplier_performance"] = publish(
-            spark, reports.supplier_performance(sup, out["franchise_performance"]),
-            layout.gold("supplier_performance"), version,
-        )
+        refresh("franchise_performance", reports.franchise_performance(out["franchise_daily"], fr, sup, gate=False))
+        refresh("supplier_performance", reports.supplier_performance(sup, out["franchise_performance"]))
 
     def product_chain() -> None:
-        out["product_daily"] = publish(spark, reports.product_daily(tx, fr), layout.gold("product_daily"), version)
-        out["product_performance"] = publish(
-            spark, reports.product_performance(out["product_daily"], tx), layout.gold("product_performance"), version
-        )
+        refresh("product_daily", reports.product_daily(tx, fr))
+        refresh("product_performance", reports.product_performance(out["product_daily"], tx))
 
     def payment() -> None:
-        out["payment_daily"] = publish(spark, reports.payment_daily(tx, fr), layout.gold("payment_daily"), version)
+        refresh("payment_daily", reports.payment_daily(tx, fr))
 
     def quality() -> None:
         quarantine = read_quarantine(spark, layout)
         bronze = {e: read_bronze(spark, layout, e) for e in UPDATE_ORDER}
-        out["dq_rules"] = publish(spark, monitoring.dq_rules(quarantine, silver), layout.gold("dq_rules"), version)
-        out["dq_entities"] = publish(
-            spark, monitoring.dq_entities(bronze, silver, quarantine), layout.gold("dq_entities"), version
-        )
+        refresh("dq_rules", monitoring.dq_rules(quarantine, silver))
+        refresh("dq_entities", monitoring.dq_entities(bronze, silver, quarantine))
 
     # The chains are independent Spark jobs; submitting them together lets the scheduler use
     # the cluster while a small job of one chain is being planned.
@@ -443,23 +477,9 @@ def refresh_reports(spark: SparkSession, layout: Layout, touched_dates_only: boo
         chains = (franchise_chain, product_chain, payment, quality)
         for done in [pool.submit(scoped(chain)) for chain in chains]:
             done.result()
-    store.write_batch(report_expectation_counts(spark, layout), layout.report_checks, version)
     return out
 
 
-def report_expectation_counts(spark: SparkSession, layout: Layout) -> DataFrame:
-    """Counted (non-gating) report checks over the current stored reports."""
-    fd = store.read_latest(spark, layout.gold("franchise_daily"))
-    pay = store.read_latest(spark, layout.gold("payment_daily"))
-    ent = store.read_latest(spark, layout.gold("dq_entities"))
-    parts = [
-        count_violations(fd, reports.franchise_daily_counted()).withColumn("report", F.lit("franchise_daily")),
-        count_violations(pay, reports.payment_daily_counted()).withColumn("report", F.lit("payment_daily")),
-        count_violations(ent, monitoring.dq_entities_counted()).withColumn("report", F.lit("dq_entities")),
-    ]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
-
-
 def dataset_counts(spark: SparkSession, layout: Layout) -> DataFrame:
     """(dataset, layer, records) of the seventeen datasets of a root."""
     silver = silver_tables(spark, layout)
@@ -504,6 +524,8 @@ def run_update(
         _await_all(
             [start_curate(spark, specs[e], layout, clock_col, max_files_per_batch, specs, update_id) for e in wave]
         )
+        for e in wave:
+            merge_silver(spark, layout, specs[e])
     refresh_reports(spark, layout, touched_dates_only)
     return dataset_counts(spark, layout)
 

@@ -135,7 +135,7 @@ def test_backlog_split_into_micro_batches_gives_the_same_tables(spark, sf001, tm
     feeds = deliver(spark, sf001, f"{base}/feeds", 2)
     layout = Layout(f"{base}/data")
     run_update(spark, feeds, layout.root, max_files_per_batch=1)
-    assert len(store.versions(spark, layout.silver("transactions"))) >= 2
+    assert len(store.versions(spark, layout.silver("transactions") + "/changes")) >= 2
     run = RetailRun.from_folder(spark, sf001)
     for e in ENTITIES:
         assert same_rows(read_silver(spark, layout, e), run.silver(e))
@@ -191,7 +191,21 @@ def test_empty_partitioned_version_can_be_read(spark, tmp_path):
 
 
 def test_each_update_stores_its_report_checks(spark, single):
-    layout = single[0]
-    checks = spark.read.parquet(layout.report_checks)
-    assert {r["report"] for r in checks.collect()} == {"franchise_daily", "payment_daily", "dq_entities"}
-    assert checks.select("batch").distinct().count() == 2
+    layout, first, _ = single
+    found = update.report_check_history(spark, layout).collect()
+    assert len(found) == 10 and {r.update_id for r in found} == {1, 2}
+    assert all(r.violations == 0 and r.checked_rows == first[r.report] for r in found)
+
+
+def test_checks_are_recorded_for_counted_and_stopped_reports(spark, tmp_path):
+    layout = Layout(str(tmp_path))
+    rows = spark.createDataFrame([(1, CUT, -5.0), (2, CUT, 3.0)], "franchise_id bigint, sales_date timestamp, revenue double")
+    stored = update.refresh_report(spark, layout, "franchise_daily", rows, 0)
+    assert stored.count() == 2
+    with pytest.raises(ExpectationFailed):
+        update.refresh_report(spark, layout, "franchise_daily", rows.withColumn("sales_date", F.lit(None).cast("timestamp")), 1)
+    outcome = {(r.update_id, r.rule): r.violations for r in update.report_check_history(spark, layout).collect()}
+    assert outcome == {
+        (1, "pk_not_null"): 0, (1, "non_negative_revenue"): 1, (2, "pk_not_null"): 2, (2, "non_negative_revenue"): 1
+    }
+    assert store.versions(spark, layout.gold("franchise_daily")) == [0]
