@@ -9,7 +9,7 @@ tables incrementally.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -417,6 +417,21 @@ def nearest_supplier(spark: SparkSession, folder: str) -> DataFrame:
     return planning.nearest_supplier(run.silver("franchises"), run.silver("suppliers"))
 
 
+def _forecast(spark: SparkSession, folder: str) -> DataFrame:
+    sales = retail_run(spark, folder).silver("transactions")
+    return planning.demand_forecast(sales, since=date(2024, 3, 1), first_day=date(2024, 3, 15))
+
+
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected units per shop, product and day from 2024-03-15 to 17, beside the units sold."""
+    return _forecast(spark, folder).drop("plain_units")
+
+
+def demand_forecast_error(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the demand forecast was off per day, beside a plain average."""
+    return planning.forecast_error(_forecast(spark, folder))
+
+
 def source_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Gaps, distinct values, lengths and the most frequent value of every delivered column."""
     run = retail_run(spark, folder)

@@ -33,7 +33,7 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(p).getLength())
 
 
-def versions(spark: SparkSession, table: str) -> list[int]:
+def versions(spark: SparkSession, table: str, prefix: str = "v=") -> list[int]:
     """Completed version numbers of a versioned table, ascending."""
     fs, p = _fs(spark, table)
     if not fs.exists(p):
@@ -41,9 +41,9 @@ def versions(spark: SparkSession, table: str) -> list[int]:
     out = []
     for status in fs.listStatus(p):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v="):
+        if status.isDirectory() and name.startswith(prefix):
             if fs.exists(status.getPath().suffix("/_SUCCESS")):
-                out.append(int(name[2:]))
+                out.append(int(name[len(prefix):]))
     return sorted(out)
 
 
@@ -111,3 +111,8 @@ def read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> Data
         return spark.createDataFrame([], schema)
     df = spark.read.option("basePath", folder).parquet(folder)
     return df.select(*[f.name for f in schema.fields])
+
+
+def newest_batch(spark: SparkSession, folder: str) -> int | None:
+    """Number of the last complete micro-batch of an append-only table."""
+    return max(versions(spark, folder, "batch="), default=None)

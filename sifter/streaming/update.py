@@ -15,7 +15,8 @@ Folder layout under ``root``::
     quarantine/entity=<entity>/batch=<id>/rejected rows (append-only, partitioned by entity)
     metrics/entity=<entity>/batch=<id>/   rule pass/fail counts of each micro-batch
     gold/<report>/v=<n>/                  report after update <n>
-    report_sources/v=<n>/                 silver versions that the reports of update <n> were built from
+    report_sources/v=<n>/                 silver micro-batches that the reports of update <n> were built from
+    updates/started|finished/v=<n>/       time and newest micro-batches when update <n> began and ended
     report_checks/report=<r>/batch=<n>/   outcome of every check of report <r> in update <n>
 """
 
@@ -129,6 +130,10 @@ class Layout:
     def report_sources(self) -> str:
         return f"{self.root}/report_sources"
 
+    @property
+    def updates(self) -> str:
+        return f"{self.root}/updates"
+
     def gold(self, report: str) -> str:
         return f"{self.root}/gold/{report}"
 
@@ -204,9 +209,10 @@ def ingest(spark: SparkSession, feed: ChangeFeed, layout: Layout, now: Column |
     _await_all([start_ingest(spark, feed, layout, now)])
 
 
-def read_bronze(spark: SparkSession, layout: Layout, entity: str) -> DataFrame:
+def read_bronze(spark: SparkSession, layout: Layout, entity: str, with_batch: bool = False) -> DataFrame:
     """Ingested rows, without commits that have turned out to be rewrites since."""
-    rows = store.read_batches(spark, layout.bronze(entity), bronze_schema(entity))
+    schema = bronze_schema(entity)
+    rows = store.read_batches(spark, layout.bronze(entity), schema.add("batch", T.LongType()) if with_batch else schema)
     rewrites = store.read_batches(spark, layout.rewrites(entity), T.StructType([bronze_schema(entity)["_commit"]]))
     return without_commits(rows, rewrites.distinct())
 
@@ -491,6 +497,16 @@ def dataset_counts(spark: SparkSession, layout: Layout) -> DataFrame:
     return monitoring.layer_counts(datasets)
 
 
+def note_progress(spark: SparkSession, layout: Layout, moment: str, update_id: int) -> None:
+    """Store the time and the newest micro-batches; a restarted update keeps its first start."""
+    folder = f"{layout.updates}/{moment}"
+    if moment == "started" and update_id in store.versions(spark, folder):
+        return
+    newest = [(e, store.newest_batch(spark, layout.bronze(e)), keyed.newest_batch(spark, layout.silver(e))) for e in UPDATE_ORDER]
+    rows = spark.createDataFrame(newest, "entity string, bronze bigint, silver bigint").fillna(-1)
+    store.write_version(rows.withColumn("at", F.current_timestamp()), folder, update_id)
+
+
 def run_update(
     spark: SparkSession,
     feeds: Mapping[str, ChangeFeed],
@@ -513,20 +529,26 @@ def run_update(
     ensure_utc(spark)
     layout = Layout(root)
     clock_col = clock(now)
+    update_id = 1 + next_update(spark, layout)
+    note_progress(spark, layout, "started", update_id)
     # Sources are independent: their streams run side by side. Entities then run in waves, each
     # after the entities it references.
     _await_all(
         [start_ingest(spark, feeds[e], layout, clock_col, max_files_per_batch) for e in UPDATE_ORDER]
     )
     specs = {**SPECS, **(specs or {})}
-    update_id = 1 + next_update(spark, layout)
     for wave in update_waves(specs):
         _await_all(
             [start_curate(spark, specs[e], layout, clock_col, max_files_per_batch, specs, update_id) for e in wave]
         )
         for e in wave:
             merge_silver(spark, layout, specs[e])
-    refresh_reports(spark, layout, touched_dates_only)
+    try:
+        refresh_reports(spark, layout, touched_dates_only)
+    finally:
+        # A report that its checks stopped still ends the update, unless no report was refreshed.
+        if next_update(spark, layout) >= update_id:
+            note_progress(spark, layout, "finished", update_id)
     return dataset_counts(spark, layout)
 
 
