@@ -1,43 +1,48 @@
 """Remove blocks of lines that repeat across documents.
 
-A document is cut into chunks of consecutive lines where a hash rolling over the last lines takes
-certain values. The cuts depend on the content alone, so a shared block is cut alike wherever it
-stands. A long line is always a chunk of its own. Chunks that occur more than once are compared
-byte by byte, and all but the first occurrence are removed.
+Two kinds of blocks are compared. Every run of lines that just reaches 50 words counts, from each
+line on and up to each line; together such runs cover any longer passage that documents share,
+whatever stands around it. Shorter blocks are found by chunks: a document is cut where a hash
+rolling over the last lines takes certain values. The cuts depend on the content alone, so a shared
+block is mostly cut alike wherever it stands. Blocks whose hashes occur more than once are compared
+by SHA-256, and all but the first occurrence are removed.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+from hashlib import sha256
+from itertools import accumulate
+
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sifter.llm.batches import annotate
+from sifter.llm.tables import stored
 
 # Lines that the rolling hash covers, and the average number of lines between two cuts.
 ROLLING_LINES = 2
 CUT_EVERY = 4
-# Words from which on a single line is a chunk; shorter chunks need two lines with words.
-LONG_LINE_WORDS = 50
-# Bits of the filter that picks the chunks whose texts are compared; a fuller one only picks more.
+# Words from which on any run of lines is compared; shorter chunks need two lines with words.
+RUN_WORDS = 50
+# Bits of the filter that picks the blocks whose texts are compared; a fuller one only picks more.
 FILTER_BITS = 1 << 26
 
 
-def chunks(text: str | None) -> list[tuple[int, int, str]]:
-    """First line, line after the last, and text of each chunk that may be removed."""
-    lines = (text or "").split("\n")
-    out: list[tuple[int, int, str]] = []
+def chunks(lines: list[str], words: list[int]) -> set[tuple[int, int]]:
+    """First line and line after the last of each chunk between cuts and long lines."""
+    out: set[tuple[int, int]] = set()
     start, recent = 0, []
 
     def close(stop: int) -> None:
-        if sum(1 for line in lines[start:stop] if line and not line.isspace()) >= 2:
-            out.append((start, stop, "\n".join(lines[start:stop])))
+        if sum(1 for n in words[start:stop] if n) >= 2:
+            out.add((start, stop))
 
     for i, line in enumerate(lines):
-        if line.count(" ") + 1 >= LONG_LINE_WORDS and len(line.split()) >= LONG_LINE_WORDS:
+        if words[i] >= RUN_WORDS:
             close(i)
-            out.append((i, i + 1, line))
             start, recent = i + 1, []
             continue
         recent = [*recent[1 - ROLLING_LINES :], xxhash.xxh64_intdigest(line)]
@@ -48,6 +53,29 @@ def chunks(text: str | None) -> list[tuple[int, int, str]]:
     return out
 
 
+def runs(words: list[int]) -> set[tuple[int, int]]:
+    """The shortest run of at least ``RUN_WORDS`` words from each line on, and up to each line.
+
+    Of several lines without words in a row, only the first starts a run; none ends one.
+    """
+    before = list(accumulate(words, initial=0))
+    out: set[tuple[int, int]] = set()
+    for i, n in enumerate(words):
+        if (n or not i or words[i - 1]) and before[-1] - before[i] >= RUN_WORDS:
+            out.add((i, bisect_left(before, before[i] + RUN_WORDS)))
+        if n and before[i + 1] >= RUN_WORDS:
+            out.add((bisect_right(before, before[i + 1] - RUN_WORDS) - 1, i + 1))
+    return out
+
+
+def blocks(text: str | None) -> list[tuple[int, int, str]]:
+    """First line, line after the last, and text of each block that may be removed."""
+    lines = (text or "").split("\n")
+    words = [len(line.split()) for line in lines]
+    at = list(accumulate((len(line) + 1 for line in lines), initial=0))
+    return [(a, b, text[at[a] : at[b] - 1]) for a, b in sorted(chunks(lines, words) | runs(words))]
+
+
 def _hash(text: str) -> int:
     return xxhash.xxh64_intdigest(text) - (1 << 63)
 
@@ -65,10 +93,11 @@ def _filter(hashes: DataFrame, bits: int) -> np.ndarray:
 def remove_repeated_chunks(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", filter_bits: int = FILTER_BITS
 ) -> DataFrame:
-    """``docs`` with repeated chunks cut from its texts, and ``removed_lines``.
+    """``docs`` with repeated blocks cut from its texts, and ``removed_lines``.
 
-    The first occurrence, by id and position, stays. Rows that agree in id and text count as one
-    document and stay alike. A text that consists of repeated chunks becomes empty; NULL stays
+    The first occurrence, by id and position, stays, except for lines that also repeat an earlier
+    block; so every line stays at least once. Rows that agree in id and text count as one
+    document and stay alike. A text that consists of repeated blocks becomes empty; NULL stays
     NULL. All other columns are kept, also one named ``removed_lines``, which then is replaced.
     """
     columns = [c for c in docs.columns if c != "removed_lines"]
@@ -77,7 +106,7 @@ def remove_repeated_chunks(
     keep = {"id": "id", "key": "key"}
 
     def hashed():
-        return lambda texts: (None, {"hashes": [[_hash(c) for *_, c in chunks(t)] for t in texts]})
+        return lambda texts: (None, {"hashes": [[_hash(b) for *_, b in blocks(t)] for t in texts]})
 
     hashes = annotate(keyed, keep, "text", "hashes array<bigint>", hashed).distinct()
     repeated = hashes.select(F.explode("hashes").alias("hash")).groupBy("hash").count().where("count > 1")
@@ -87,33 +116,42 @@ def remove_repeated_chunks(
         bits = shared.value
 
         def step(texts):
-            rows, out = [], {"start": [], "stop": [], "hash": [], "chunk": []}
+            rows, out = [], {"start": [], "stop": [], "digest": []}
             for i, text in enumerate(texts):
-                for start, stop, chunk in chunks(text):
-                    h = _hash(chunk)
+                for start, stop, block in blocks(text):
+                    h = _hash(block)
                     if int(bits[h % filter_bits // 64]) >> (h % 64) & 1:
                         rows.append(i)
-                        for values, value in zip(out.values(), (start, stop, h, chunk), strict=True):
+                        for values, value in zip(out.values(), (start, stop, sha256(block.encode()).digest()), strict=True):
                             values.append(value)
             return rows, out
 
         return step
 
-    found = annotate(keyed, keep, "text", "start int, stop int, hash bigint, chunk string", picked)
+    found = stored(annotate(keyed, keep, "text", "start int, stop int, digest binary", picked), "blocks")
     place = F.struct("id", "key", "start")
-    texts = found.groupBy("hash", "chunk").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    # Different texts with one hash are no repeats; such chunks stay.
-    same = texts.groupBy("hash").agg(F.count("*").alias("texts"), F.first("first").alias("first"), F.first("last").alias("last"))
-    same = same.where("texts = 1 and first != last").select("hash", "first")
-    later = found.drop("chunk").join(same, "hash").where(~place.eqNullSafe(F.col("first")))
-    spans = later.distinct().groupBy("id", "key").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
+    same = found.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    # Stored, so that the join can split a block that very many documents have.
+    same = stored(same.where("first != last").select("digest", "first"), "first-blocks")
+    # Within its own document, the first occurrence is not cut by others that overlap it.
+    beside = F.col("id").eqNullSafe(F.col("first.id")) & F.col("key").eqNullSafe(F.col("first.key"))
+    overlaps = beside & (F.col("start") - F.col("first.start") < F.col("stop") - F.col("start"))
+    later = found.join(same, "digest").where(~overlaps).select("id", "key", "start", "stop").distinct()
+    # What stays are the gaps between the blocks, and all after the last one.
+    earlier = Window.partitionBy("id", "key").orderBy("start", "stop").rowsBetween(Window.unboundedPreceding, -1)
+    gaps = later.withColumn("from", F.coalesce(F.max("stop").over(earlier), F.lit(0)))
+    gap = F.when(F.col("start") > F.col("from"), F.struct("from", (F.col("start") - F.col("from")).alias("n")))
+    cuts = gaps.groupBy("id", "key").agg(F.sort_array(F.collect_list(gap)).alias("gaps"), F.max("stop").alias("end"))
     joined = keyed.alias("d").join(
-        spans.alias("s"), F.col("d.id").eqNullSafe(F.col("s.id")) & F.col("d.key").eqNullSafe(F.col("s.key")), "left"
+        cuts.alias("s"), F.col("d.id").eqNullSafe(F.col("s.id")) & F.col("d.key").eqNullSafe(F.col("s.key")), "left"
     )
-    lines = F.split("text", "\n")
-    stays = F.filter(lines, lambda _, i: ~F.exists("spans", lambda s: (s["start"] <= i) & (i < s["stop"])))
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.array_join(stays, "\n"))
-    removed = F.aggregate("spans", F.lit(0), lambda n, s: n + s["stop"] - s["start"])
+    # The outer array holds the lines, so that the text is split once and not for every gap.
+    left = F.transform(F.array(F.split("text", "\n")), lambda lines: F.concat(
+        F.flatten(F.transform("gaps", lambda g: F.slice(lines, g["from"] + 1, g["n"]))),
+        F.slice(lines, F.col("end") + 1, F.size(lines)),
+    ))
+    text = F.when(F.col("end").isNull(), F.col("text")).otherwise(F.array_join(left[0], "\n"))
+    removed = F.col("end") - F.aggregate("gaps", F.lit(0), lambda n, g: n + g["n"])
     return joined.select(
         *[text.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in columns],
         F.coalesce(removed, F.lit(0)).alias("removed_lines"),

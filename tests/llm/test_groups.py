@@ -56,6 +56,30 @@ def test_repeated_blocks_stay_once(spark):
     assert out[6].text is None and out[7].text == "" and out[8].removed_lines > 0
 
 
+def test_shared_passages_of_short_lines_are_removed(spark):
+    pick = random.Random(3)
+    line = lambda n: " ".join(f"w{pick.getrandbits(40)}" for _ in range(n))
+    rows, own = [], {}
+    for n_words in range(51, 151, 3):
+        passage = []
+        while (missing := n_words - sum(len(x.split()) for x in passage)) > 0:
+            passage += [line(min(missing, pick.randint(3, 30)))] + [""] * (pick.random() < 0.2)
+        passage = passage if passage[-1] else passage[:-1]
+        for copy in range(3):
+            before, after = ([line(pick.randint(3, 30)) for _ in range(4)] for _ in range(2))
+            own[len(rows)] = (before + passage * (copy == 0) + after, len(passage) * (copy > 0))
+            rows.append((len(rows), "\n".join(before + passage + after)))
+    out = remove_repeated_chunks(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert {r.doc_id: (r.text.split("\n"), r.removed_lines) for r in out} == own
+
+
+def test_lines_repeated_within_a_text_stay_once(spark):
+    text = "\n".join(["one line of five words"] * 35)
+    row = remove_repeated_chunks(spark.createDataFrame([(1, text)], "doc_id int, text string")).first()
+    assert set(row.text.split("\n")) == {"one line of five words"}
+    assert len(row.text.split("\n")) == 35 - row.removed_lines
+
+
 def test_repeated_blocks_of_odd_rows(odd_docs):
     assert remove_repeated_chunks(odd_docs).count() == odd_docs.count()
     assert remove_repeated_chunks(odd_docs.limit(0)).count() == 0
