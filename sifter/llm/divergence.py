@@ -158,7 +158,7 @@ def judge(
     class_min_chars: int = 200,
     max_class_distance: float = 0.3,
     common_min_words: int = 50,
-    max_common_distance: float = 0.6,
+    max_common_ratio: float = 0.85,
 ) -> DataFrame:
     """Adds ``base_failed``, ``class_distance``, ``common_distance`` and ``kept`` to ``features``.
 
@@ -166,20 +166,27 @@ def judge(
     ``max_repeated_percent`` percent of repeated words. The distances are those to the closest
     reference, NULL below ``class_min_chars`` characters or ``common_min_words`` words, or
     without any reference. ``kept`` is true for texts that pass the base rules and exceed
-    neither distance. Equal texts are judged alike; an empty table gives an empty result. To filter
+    neither limit. Common words are a small part of any prose, so even a text without them is not
+    far from a reference. Its distance is therefore the measure: a text fails if it is more than
+    ``max_common_ratio`` times as far from every reference as a text without common words. Prose in a
+    language whose common words are not counted fails too. Equal texts are judged alike; an empty table gives an empty result. To filter
     on a verdict, use :func:`passing_rows`, or store the result first.
     """
-    known = references.agg(F.collect_list(F.struct("classes", "common")).alias("_references"))
-    closest = lambda name: F.array_min(F.transform("_references", lambda r: js_distance(F.col(name), r[name])))
-    judged = attach_scalars(features, known).withColumns({
+    # The histogram of a text without common words: all its words are others.
+    without = F.transform("common", lambda _, i: F.when(i == F.size("common") - 1, 1.0).otherwise(0.0))
+    limit = (max_common_ratio * js_distance(without, F.col("common"))).alias("limit")
+    known = references.agg(F.collect_list(F.struct("classes", "common", limit)).alias("_references"))
+    distances = lambda name: F.transform("_references", lambda r: js_distance(F.col(name), r[name]))
+    judged = attach_scalars(features, known).withColumn("_common", distances("common")).withColumns({
         "base_failed": (F.col("n_words") < min_words)
         | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words")),
-        "class_distance": F.when(F.col("n_chars") >= class_min_chars, closest("classes")),
-        "common_distance": F.when(F.col("n_words") >= common_min_words, closest("common")),
+        "class_distance": F.when(F.col("n_chars") >= class_min_chars, F.array_min(distances("classes"))),
+        "common_distance": F.when(F.col("n_words") >= common_min_words, F.array_min("_common")),
     })
-    within = lambda name, most: F.coalesce(F.col(name) <= most, F.lit(True))
-    near = within("class_distance", max_class_distance) & within("common_distance", max_common_distance)
-    return judged.withColumn("kept", ~F.col("base_failed") & near).drop("_references")
+    near = F.coalesce(F.col("class_distance") <= max_class_distance, F.lit(True))
+    usual = F.exists(F.zip_with("_common", "_references", lambda d, r: d <= r["limit"]), lambda x: x)
+    kept = ~F.col("base_failed") & near & (F.col("common_distance").isNull() | usual)
+    return judged.withColumn("kept", kept).drop("_references", "_common")
 
 
 def passing_rows(judged: DataFrame) -> DataFrame:

@@ -46,6 +46,19 @@ def test_noise_is_rejected_and_prose_kept(spark, sf01):
     assert not all(r.kept for r in rows if r.quality == 0)
 
 
+def test_word_lists_without_common_words_are_rejected(spark, sf01):
+    docs = spark.read.parquet(f"{sf01}/documents.parquet").join(spark.read.parquet(f"{sf01}/labels.parquet"), "doc_id")
+    prose = [r.text for r in docs.where("quality = 1 and lang = 'en' and n_chars > 1000").orderBy("doc_id").limit(5).collect()]
+    common = {w for words in divergence.COMMON_WORDS.values() for w in words}
+    # Made up for the test: the other words of each text, every one once.
+    lists = [" ".join(dict.fromkeys(w for w in text.split() if w not in common)) for text in prose]
+    references = divergence.language_references(divergence.document_features(docs))
+    made = spark.createDataFrame([(t, t in prose) for t in prose + lists], "text string, prose boolean")
+    rows = divergence.judge(divergence.document_features(made), references).collect()
+    assert len(rows) == 10 and all(r.n_words >= 50 and r.class_distance <= 0.3 and not r.base_failed for r in rows)
+    assert all(r.kept == r.row.prose for r in rows)
+
+
 def test_verdicts_without_references(spark, odd_docs):
     features = divergence.document_features(odd_docs)
     nothing = divergence.language_references(features.limit(0))
