@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from sifter.llm.credentials import FORMAT_KIND, KINDS, find_credentials
 from sifter.llm.decontamination import find_test_items
 from sifter.llm.divergence import DOCUMENT_COUNTS, document_features, judge, language_references
+from sifter.llm.filter_audit import audit_filters
+from sifter.llm.lexical_search import search
 from sifter.llm.line_chunks import remove_repeated_chunks
 from sifter.llm.line_quality import score_documents
 from sifter.llm.packing import pack_documents
+from sifter.llm.sentence_pieces import decode_ids, encode_texts
 from sifter.llm.simhash import near_duplicates
 from sifter.llm.tables import stored
 from sifter.llm.token_counts import count_tokens
@@ -111,3 +114,24 @@ def line_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
         _table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "labels").where(~held_out)
     )
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove per source, in every order in which they can run."""
+    return audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def sentence_piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of the SentencePiece ids of every document and of the text they decode to."""
+    model = os.path.join(os.environ[TOKENIZERS], "piece_bpe_32k.model")
+    decoded = decode_ids(encode_texts(_table(spark, folder, "documents"), model), model)
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return decoded.select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that share most words with each benchmark item."""
+    return search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
