@@ -44,7 +44,8 @@ APPROVAL_FLAGS = ("Y", "N")
 GENDERS = ("male", "female")
 EARLIEST_SALE = "2020-01-01 00:00:00"
 
-LINEAGE = ("_raw_record", "_row_hash", "_commit", "_source_table", "_ingested_at")
+DELIVERY = ("_commit", "_source_table", "_ingested_at")
+LINEAGE = ("_raw_record", "_row_hash", *DELIVERY)
 SILVER_META = (WARNINGS, "_row_hash", "_commit", "_ingested_at")
 
 # Enrichment: (rows, lookup tables by name, max rows to broadcast) -> rows with extra columns.
@@ -95,13 +96,18 @@ def check_entity(
     now: Column,
     lookups: Mapping[str, DataFrame] | None = None,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Type, enrich and flag delivered rows: one checked row per bronze row, none dropped."""
-    df = conform(bronze, spec.typed(), redact=spec.redact() or None)
+    """Type, enrich and flag delivered rows: one checked row per bronze row, none dropped.
+
+    ``carry`` names further columns to pass on; they must start with ``_``, like all that is not
+    part of the record.
+    """
+    df = conform(bronze, spec.typed(), (*DELIVERY, *carry), redact=spec.redact() or None)
     if spec.enrich is not None:
         df = spec.enrich(df, lookups or {}, max_broadcast_rows)
     df = flag_rows(df, spec.rules(now), spec.warnings())
-    return df.select(*spec.checked_columns())
+    return df.select(*spec.checked_columns(), *carry)
 
 
 def valid_versions(checked: DataFrame, spec: EntitySpec) -> DataFrame:

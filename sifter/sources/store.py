@@ -33,18 +33,35 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(p).getLength())
 
 
+def data_files(spark: SparkSession, path: str) -> int:
+    """Number of Parquet files below a folder."""
+    fs, p = _fs(spark, path)
+    found = fs.listFiles(p, True) if fs.exists(p) else None
+    count = 0
+    while found is not None and found.hasNext():
+        count += found.next().getPath().getName().endswith(".parquet")
+    return count
+
+
+def copy_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a small folder, such as a stream's checkpoint, file by file."""
+    fs, p = _fs(spark, source)
+    to_fs, to = _fs(spark, target)
+    to_fs.mkdirs(to.getParent())
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil.copy(fs, p, to_fs, to, False, conf)
+
+
+def folders(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
+    """What follows ``prefix`` in the names of the folders in ``path``, sorted."""
+    fs, p = _fs(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()] if fs.exists(p) else []
+    return sorted(n.removeprefix(prefix) for n in names if n.startswith(prefix))
+
+
 def versions(spark: SparkSession, table: str, prefix: str = "v=") -> list[int]:
     """Completed version numbers of a versioned table, ascending."""
-    fs, p = _fs(spark, table)
-    if not fs.exists(p):
-        return []
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix):
-            if fs.exists(status.getPath().suffix("/_SUCCESS")):
-                out.append(int(name[len(prefix):]))
-    return sorted(out)
+    return sorted(int(v) for v in folders(spark, table, prefix) if exists(spark, f"{table}/{prefix}{v}/_SUCCESS"))
 
 
 def latest_version(spark: SparkSession, table: str, before: int | None = None) -> int | None:
@@ -59,7 +76,8 @@ def _save_schema(spark: SparkSession, path: str, schema: T.StructType) -> None:
     out.close()
 
 
-def _saved_schema(spark: SparkSession, path: str) -> T.StructType | None:
+def saved_schema(spark: SparkSession, path: str) -> T.StructType | None:
+    """Schema that a partitioned version was written with."""
     fs, p = _fs(spark, f"{path}/_schema.json")
     if not fs.exists(p):
         return None
@@ -72,7 +90,7 @@ def _saved_schema(spark: SparkSession, path: str) -> T.StructType | None:
 def read_version(spark: SparkSession, table: str, version: int) -> DataFrame:
     """One version of a table. An empty partitioned one has no data file to take columns from."""
     path = f"{table}/v={version}"
-    schema = _saved_schema(spark, path)
+    schema = saved_schema(spark, path)
     return spark.read.schema(schema).parquet(path) if schema else spark.read.parquet(path)
 
 

@@ -4,139 +4,47 @@ Every stream runs with ``trigger(availableNow=True)``: it processes what has arr
 checkpoint, then stops. Streams run one after another in dependency order, so each entity is
 checked against the silver tables of the entities it references as they stand after this run's
 dimension updates. Reports are then recomputed from the stored silver tables and written only
-after their gating checks pass.
-
-Folder layout under ``root``::
-
-    _checkpoints/<layer>_<entity>/        streaming checkpoints
-    bronze/<entity>/batch=<id>/           appended source rows with lineage (append-only)
-    bronze_rewrites/<entity>/batch=<id>/  commits found to be upstream rewrites, whose rows are hidden
-    silver/<entity>/                      valid row versions, appended per micro-batch (``sources.keyed``)
-    quarantine/entity=<entity>/batch=<id>/rejected rows (append-only, partitioned by entity)
-    metrics/entity=<entity>/batch=<id>/   rule pass/fail counts of each micro-batch
-    gold/<report>/v=<n>/                  report after update <n>
-    report_sources/v=<n>/                 silver micro-batches that the reports of update <n> were built from
-    updates/started|finished/v=<n>/       time and newest micro-batches when update <n> began and ended
-    report_checks/report=<r>/batch=<n>/   outcome of every check of report <r> in update <n>
+after their gating checks pass (``streaming.publish``). ``streaming.tables`` has the folder layout.
+
+A source commit may arrive in pieces, and only a later piece may show that it is an upstream
+rewrite. Its rows are hidden in bronze from then on. If an earlier update has already curated some
+of them, all rows of the entity are judged anew from bronze by the same stream, in bounded
+micro-batches, into tables beside the old ones, which stay in use until the new ones are complete.
+Entities that refer to a key that has gone follow.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from sifter.operators.quality import ExpectationFailed, count_violations, gated, rule_counts
-from sifter.operators.relational import attach_scalars, broadcast_if_small, cache_scope
-from sifter.plans import monitoring, reports
+from sifter.operators.quality import ExpectationFailed, rule_counts
+from sifter.operators.relational import broadcast_if_small, cache_scope
 from sifter.plans.entities import SPECS, UPDATE_ORDER, EntitySpec, check_entity, rejects, valid_versions
 from sifter.plans.retail import DEFAULT_NOW, clock
 from sifter.session import ensure_utc
 from sifter.sources import keyed, store
-from sifter.sources.changelog import (
-    RAW_SCHEMAS,
-    ChangeFeed,
-    read_feed,
-    rewrite_commits,
-    with_lineage,
-    without_commits,
-)
-from sifter.streaming.changes import recoverable_orphans, supplier_warning_drift, touched_dates
-
-QUARANTINE_SCHEMA = T.StructType(
-    [
-        T.StructField("entity", T.StringType()),
-        T.StructField("record_key", T.StringType()),
-        T.StructField("dq_failed_rules", T.ArrayType(T.StringType())),
-        T.StructField("raw_record", T.StringType()),
-        T.StructField("_commit", T.LongType()),
-        T.StructField("_source_table", T.StringType()),
-        T.StructField("_ingested_at", T.TimestampType()),
-        T.StructField("quarantined_at", T.TimestampType()),
-    ]
+from sifter.sources.changelog import RAW_SCHEMAS, ChangeFeed, rewrite_commits, with_lineage, without_commits
+from sifter.streaming.changes import recoverable_orphans, supplier_warning_drift
+from sifter.streaming.publish import refresh_reports
+from sifter.streaming.tables import (
+    BATCH,
+    Layout,
+    begin_update,
+    bronze_schema,
+    dataset_counts,
+    finish_update,
+    judged_anew,
+    read_quarantine,
+    read_silver,
+    rewrites,
+    silver_folder,
 )
 
-METRICS_SCHEMA = T.StructType(
-    [
-        T.StructField("entity", T.StringType()),
-        T.StructField("rule", T.StringType()),
-        T.StructField("severity", T.StringType()),
-        T.StructField("passed_records", T.LongType()),
-        T.StructField("failed_records", T.LongType()),
-        T.StructField("update_id", T.LongType()),
-    ]
-)
-
-SALES_REPORTS = (
-    "franchise_daily",
-    "franchise_performance",
-    "product_daily",
-    "product_performance",
-    "payment_daily",
-    "supplier_performance",
-)
-DQ_REPORTS = ("dq_rules", "dq_entities")
-
-# Up to this many touched sale days are refreshed through a literal filter on the day folders.
-MAX_LISTED_DATES = 10_000
-
-
-def bronze_schema(entity: str) -> T.StructType:
-    fields = list(RAW_SCHEMAS[entity].fields) + [
-        T.StructField("_source_table", T.StringType()),
-        T.StructField("_ingested_at", T.TimestampType()),
-    ]
-    return T.StructType(fields)
-
-
-@dataclass(frozen=True)
-class Layout:
-    """Paths of every dataset of one deployment root."""
-
-    root: str
-
-    def checkpoint(self, layer: str, entity: str) -> str:
-        return f"{self.root}/_checkpoints/{layer}_{entity}"
-
-    def bronze(self, entity: str) -> str:
-        return f"{self.root}/bronze/{entity}"
-
-    def rewrites(self, entity: str) -> str:
-        return f"{self.root}/bronze_rewrites/{entity}"
-
-    def silver(self, entity: str) -> str:
-        return f"{self.root}/silver/{entity}"
-
-    @property
-    def quarantine(self) -> str:
-        return f"{self.root}/quarantine"
-
-    @property
-    def metrics(self) -> str:
-        return f"{self.root}/metrics"
-
-    @property
-    def report_checks(self) -> str:
-        return f"{self.root}/report_checks"
-
-    @property
-    def report_sources(self) -> str:
-        return f"{self.root}/report_sources"
-
-    @property
-    def updates(self) -> str:
-        return f"{self.root}/updates"
-
-    def gold(self, report: str) -> str:
-        return f"{self.root}/gold/{report}"
-
 
 def _await_all(queries) -> None:
     """Wait until every available-now query has processed its input and stopped."""
@@ -171,25 +79,21 @@ def start_ingest(
 ):
     """Start the bronze stream of one change feed; returns the running query.
 
-    The source is read as a file stream with its declared schema; each micro-batch drops the
-    commits that hold an update or delete row anywhere in the files delivered so far, adds ``_source_table`` and ``_ingested_at`` (the run clock ``now``, else the
+    The source is read as a file stream with its declared schema. Each micro-batch notes which of
+    its commits hold an update or delete row, drops the commits that it or an earlier one has
+    noted, adds ``_source_table`` and ``_ingested_at`` (the run clock ``now``, else the
     micro-batch's current time) and overwrites its own batch folder, so a replay adds nothing
-    twice. Every batch also records the rewrite commits it has seen, so that ``read_bronze`` hides
-    rows of a commit that only a later file shows to be a rewrite. ``max_files_per_batch`` bounds a
-    micro-batch when a large backlog is first loaded.
+    twice. ``read_bronze`` hides rows of a commit that only a later file shows to be a rewrite, so
+    no source file is read again for a later one. ``max_files_per_batch`` bounds a micro-batch when
+    a large backlog is first loaded.
     """
     target = layout.bronze(feed.entity)
     source_table = feed.table
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with cache_scope():
-            first = batch.agg(F.min("_commit")).first()[0]
-            delivered = read_feed(spark, feed).where(F.col("_commit") >= first)
-            rewrites = rewrite_commits(delivered if first is not None else batch)
-            store.write_batch(rewrites, layout.rewrites(feed.entity), batch_id)
-            skipped = spark.read.schema(rewrites.schema).parquet(f"{layout.rewrites(feed.entity)}/batch={batch_id}")
-            rows = with_lineage(without_commits(batch, skipped), source_table, now)
-            store.write_batch(rows, target, batch_id)
+        store.write_batch(rewrite_commits(batch), layout.rewrites(feed.entity), batch_id)
+        rows = without_commits(batch, rewrites(spark, layout, feed.entity))
+        store.write_batch(with_lineage(rows, source_table, now), target, batch_id)
 
     reader = spark.readStream.schema(RAW_SCHEMAS[feed.entity]).option("pathGlobFilter", feed.glob)
     if max_files_per_batch:
@@ -209,62 +113,18 @@ def ingest(spark: SparkSession, feed: ChangeFeed, layout: Layout, now: Column |
     _await_all([start_ingest(spark, feed, layout, now)])
 
 
-def read_bronze(spark: SparkSession, layout: Layout, entity: str, with_batch: bool = False) -> DataFrame:
-    """Ingested rows, without commits that have turned out to be rewrites since."""
-    schema = bronze_schema(entity)
-    rows = store.read_batches(spark, layout.bronze(entity), schema.add("batch", T.LongType()) if with_batch else schema)
-    rewrites = store.read_batches(spark, layout.rewrites(entity), T.StructType([bronze_schema(entity)["_commit"]]))
-    return without_commits(rows, rewrites.distinct())
-
-
-def read_silver(
-    spark: SparkSession,
-    layout: Layout,
-    entity: str,
-    before: int | None = None,
-    spec: EntitySpec | None = None,
-    where: Column | None = None,
-) -> DataFrame | None:
-    """The current silver rows of ``entity`` (or those before micro-batch ``before``).
-
-    ``spec`` is needed for an entity that is not one of the retail chain's four. ``where`` selects
-    rows, pruning the day folders of silver sales where it names their day.
-    """
-    spec = spec or SPECS[entity]
-    df = keyed.read_current(spark, layout.silver(entity), spec.key, spec.version_order(), before, where)
-    return None if df is None else df.select(*spec.silver_columns())
-
-
 def merge_silver(spark: SparkSession, layout: Layout, spec: EntitySpec) -> None:
     """Merge the appended versions of one entity once they have grown to a share of the table."""
-    keyed.merge_if_due(spark, layout.silver(spec.name), spec.key, spec.version_order(), spec.partition_by)
-
-
-def read_quarantine(spark: SparkSession, layout: Layout) -> DataFrame:
-    return store.read_batches(spark, layout.quarantine, QUARANTINE_SCHEMA)
-
-
-def read_metrics(spark: SparkSession, layout: Layout) -> DataFrame:
-    return store.read_batches(spark, layout.metrics, METRICS_SCHEMA)
-
-
-def rule_metrics_history(spark: SparkSession, layout: Layout) -> DataFrame:
-    """Pass and fail counts of every rule in each update, zeros for an update without new rows."""
-    rule = ["entity", "rule", "severity"]
-    metrics = read_metrics(spark, layout)
-    recorded = metrics.groupBy("update_id", *rule).agg(
-        F.sum("passed_records").alias("passed_records"), F.sum("failed_records").alias("failed_records")
-    )
-    rules = attach_scalars(metrics.select(*rule).distinct(), metrics.agg(F.max("update_id").alias("updates")))
-    every = rules.select(F.explode(F.sequence(F.lit(1).cast("bigint"), "updates")).alias("update_id"), *rule)
-    return every.join(recorded, ["update_id", *rule], "left").select(
-        "update_id", *rule, *(F.coalesce(c, F.lit(0)).alias(c) for c in ("passed_records", "failed_records"))
-    )
+    table = silver_folder(spark, layout, spec.name)
+    keyed.merge_if_due(spark, table, spec.key, spec.version_order(), spec.partition_by)
 
 
-def next_update(spark: SparkSession, layout: Layout) -> int:
-    """Number of the next report versions; an update that stopped before its reports keeps its own."""
-    return max(store.next_version(spark, layout.gold(r)) for r in SALES_REPORTS + DQ_REPORTS)
+def _ingesting_update(spark: SparkSession, layout: Layout, entity: str, update_id: int) -> Column:
+    """The update that ingested a bronze row, by the last micro-batch of each earlier update."""
+    ended = spark.read.parquet(f"{layout.updates}/finished").where((F.col("entity") == entity) & (F.col("v") < update_id))
+    last = sorted((r["bronze"], r["v"]) for r in ended.select("bronze", "v").collect())
+    earlier = F.size(F.filter(F.lit([batch for batch, _ in last]), lambda batch: batch < F.col("batch")))
+    return F.get(F.lit([*(v for _, v in last), update_id]), earlier).cast("bigint")
 
 
 def start_curate(
@@ -275,15 +135,21 @@ def start_curate(
     max_files_per_batch: int | None = None,
     specs: Mapping[str, EntitySpec] = SPECS,
     update_id: int = 1,
+    anew: int | None = None,
 ):
     """Start the silver stream of one entity: new bronze rows to silver, quarantine and metrics.
 
     Per micro-batch: check the rows against the current silver tables of the referenced
     entities, append the latest valid version per key to silver, and write the rejects and the
     rule counts to this batch's folders. Every output is keyed by the batch id, so a
-    replayed batch reproduces the same tables.
+    replayed batch reproduces the same tables. ``anew`` names the update whose tables of the entity
+    are written, by default those in use; another one starts with all of bronze.
     """
-    entity = spec.name
+    entity, used = spec.name, judged_anew(spark, layout, spec.name)
+    anew = used if anew is None else anew
+    this = F.lit(update_id).cast("bigint")
+    # Rows that are judged anew still count for the update that ingested them.
+    ingested_in = this if anew == used else _ingesting_update(spark, layout, spec.delivered_as, update_id)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         with cache_scope():
@@ -293,27 +159,28 @@ def start_curate(
                 if snapshot is None:
                     raise RuntimeError(f"{entity} needs silver {name}: update it first")
                 lookups[name] = snapshot
-            checked = check_entity(batch.drop("batch"), spec, now, lookups).persist()
+            rows = without_commits(batch, rewrites(spark, layout, spec.delivered_as))
+            rows = rows.withColumn("_update", ingested_in).drop("batch")
+            checked = check_entity(rows, spec, now, lookups, carry=("_update",)).persist()
             try:
                 valid, order = valid_versions(checked, spec), spec.version_order()
-                keyed.append_changes(valid, layout.silver(entity), batch_id, spec.key, order, spec.partition_by)
+                keyed.append_changes(valid, layout.silver(entity, anew), batch_id, spec.key, order, spec.partition_by)
                 rejected = rejects(checked, spec, now).drop("entity")
-                store.write_batch(rejected, f"{layout.quarantine}/entity={entity}", batch_id)
-                counts = rule_counts(checked, spec.rules(now), spec.warnings())
-                counts = counts.withColumn("update_id", F.lit(update_id).cast("bigint"))
-                store.write_batch(counts, f"{layout.metrics}/entity={entity}", batch_id)
+                store.write_batch(rejected, f"{layout.quarantine(anew)}/entity={entity}", batch_id)
+                counts = rule_counts(checked, spec.rules(now), spec.warnings(), [] if anew == used else ["_update"])
+                counts = counts.withColumn("update_id", this if anew == used else F.col("_update")).drop("_update")
+                store.write_batch(counts, f"{layout.metrics(anew)}/entity={entity}", batch_id)
             finally:
                 checked.unpersist()
 
-    schema = bronze_schema(spec.delivered_as).add(T.StructField("batch", T.LongType()))
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(bronze_schema(spec.delivered_as).add(BATCH))
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     stream = reader.parquet(layout.bronze(spec.delivered_as))
     return (
         stream.writeStream.foreachBatch(process)
         .queryName(f"silver_{entity}_{uuid.uuid4().hex[:8]}")
-        .option("checkpointLocation", layout.checkpoint("silver", entity))
+        .option("checkpointLocation", layout.checkpoint("silver", entity, anew))
         .trigger(availableNow=True)
         .start()
     )
@@ -324,187 +191,55 @@ def curate(spark: SparkSession, spec: EntitySpec, layout: Layout, now: Column) -
     _await_all([start_curate(spark, spec, layout, now)])
 
 
-def silver_tables(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]:
-    out = {}
-    for e in UPDATE_ORDER:
-        df = read_silver(spark, layout, e)
-        if df is None:
-            raise RuntimeError(f"no silver table for {e} under {layout.root}")
-        out[e] = df
-    return out
-
-
-def publish(
-    spark: SparkSession, df: DataFrame, table: str, version: int, gates: Mapping[str, Column] | None = None
-) -> DataFrame:
-    """Write a report as a new version, failing on the first row that breaks a gating check.
-
-    The gate is evaluated inside the write (one pass over the report): a violating row aborts the
-    job, the new version never gets its completion marker, and the previous version stays
-    current. ``ExpectationFailed`` is raised in that case. Returns the stored report.
-    """
-    checked = gated(df, gates) if gates else df
-    try:
-        store.write_version(checked, table, version)
-    except Exception as err:
-        if gates and "expectation failed" in str(err):
-            raise ExpectationFailed(f"{table}: {str(err).splitlines()[0]}") from err
-        raise
-    return store.read_version(spark, table, version)
-
-
-def franchise_daily_touched(spark: SparkSession, layout: Layout, built_from: Mapping[str, int]) -> DataFrame | None:
-    """The shop-day report with only the sale dates touched since its last refresh recomputed.
-
-    ``built_from`` holds the micro-batches of silver transactions and franchises that the stored
-    report was built from. Untouched dates keep their stored rows; touched dates are recomputed
-    from the current silver tables. None when that is not known or no report is stored.
-    """
-    previous = store.read_latest(spark, layout.gold("franchise_daily"))
-    if previous is None or not built_from:
-        return None
-    sales, shops = built_from["transactions"], built_from["franchises"]
-    table, fr = layout.silver("transactions"), read_silver(spark, layout, "franchises")
-    before_fr = read_silver(spark, layout, "franchises", before=shops + 1)
-    before_tx = keyed.read_versions(spark, table, before=sales + 1)
-    dates = touched_dates(before_tx, keyed.changes_after(spark, table, sales), before_fr, fr)
-    listed = [r[0] for r in dates.limit(MAX_LISTED_DATES + 1).collect()]
-    if len(listed) <= MAX_LISTED_DATES:
-        # A literal list of days prunes the day folders of silver sales at planning time.
-        day = F.col("txn_date").isin(listed) if listed else F.lit(False)
-        fresh_tx = read_silver(spark, layout, "transactions", where=day)
-        kept = previous.where(~F.col("sales_date").isin(listed)) if listed else previous
-    else:
-        dates = broadcast_if_small(dates)
-        fresh_tx = read_silver(spark, layout, "transactions").join(dates, on="txn_date", how="left_semi")
-        kept = previous.join(dates.withColumnRenamed("txn_date", "sales_date"), on="sales_date", how="left_anti")
-    fresh = reports.franchise_daily(fresh_tx, fr, gate=False)
-    return kept.select(*previous.columns).unionByName(fresh)
-
-
-def report_sources(spark: SparkSession, layout: Layout) -> dict[str, int]:
-    """Silver micro-batches that the current shop-day report was built from.
-
-    Empty if not known, or if rows were accepted from quarantine since, which no micro-batch holds.
-    """
-    version = store.latest_version(spark, layout.gold("franchise_daily"))
-    if version is None or version not in store.versions(spark, layout.report_sources):
-        return {}
-    stored = store.read_version(spark, layout.report_sources, version).collect()
-    if any(r["repairs"] != keyed.repairs(spark, layout.silver(r["entity"])) for r in stored):
-        return {}
-    return {r["entity"]: r["silver_batch"] for r in stored}
-
-
-def report_checks(report: str) -> dict[str, Mapping[str, Column]]:
-    """Checks of a report by action: 'fail' ones stop its refresh, 'count' ones only count rows."""
-    checks = {
-        "franchise_daily": {"fail": reports.franchise_daily_gates(), "count": reports.franchise_daily_counted()},
-        "franchise_performance": {"fail": reports.franchise_performance_gates()},
-        "payment_daily": {"count": reports.payment_daily_counted()},
-        "dq_entities": {"count": monitoring.dq_entities_counted()},
-    }
-    return checks.get(report, {})
-
-
-def refresh_report(spark: SparkSession, layout: Layout, report: str, rows: DataFrame, version: int) -> DataFrame:
-    """Publish one report and store the outcome of its checks, also when one of them stops it."""
-    checks = report_checks(report)
-
-    def record(checked: DataFrame) -> None:
-        counted = [count_violations(checked, c).withColumn("action", F.lit(action)) for action, c in checks.items()]
-        if counted:
-            store.write_batch(reduce(DataFrame.unionByName, counted), f"{layout.report_checks}/report={report}", version)
-
-    try:
-        stored = publish(spark, rows, layout.gold(report), version, checks.get("fail"))
-    except ExpectationFailed:
-        record(rows)
-        raise
-    record(stored)
-    return stored
-
+def rewritten_since(spark: SparkSession, layout: Layout, entity: str, update_id: int) -> bool:
+    """Whether rows that earlier updates took have proved to be part of a rewrite in this one."""
+    started = store.read_version(spark, f"{layout.updates}/started", update_id)
+    last = started.where(F.col("entity") == entity).first()["bronze"]
+    proved = rewrites(spark, layout, entity, after=last)
+    if last < 0 or proved.isEmpty():
+        return False
+    taken = store.read_batches(spark, layout.bronze(entity), bronze_schema(entity).add(BATCH)).where(F.col("batch") <= last)
+    return not taken.join(broadcast_if_small(proved), "_commit", "left_semi").isEmpty()
 
-def report_check_history(spark: SparkSession, layout: Layout) -> DataFrame:
-    """Rows checked and rows in violation for every report check of every update."""
-    return spark.read.parquet(layout.report_checks).select(
-        (F.col("batch") + 1).cast("bigint").alias("update_id"), "report", "rule", "action", "checked_rows", "violations"
-    )
 
+def lost_keys(spark: SparkSession, layout: Layout, spec: EntitySpec, update_id: int) -> bool:
+    """Whether judging an entity anew in this update has taken keys out of its silver table."""
+    if judged_anew(spark, layout, spec.name) != update_id:
+        return False
+    table = layout.silver(spec.name, judged_anew(spark, layout, spec.name, before=update_id))
+    before = keyed.read_current(spark, table, spec.key, spec.version_order()).select(spec.key)
+    now = read_silver(spark, layout, spec.name, spec=spec).select(spec.key)
+    return not before.join(now, spec.key, "left_anti").isEmpty()
 
-def refresh_reports(spark: SparkSession, layout: Layout, touched_dates_only: bool = False) -> dict[str, DataFrame]:
-    """Recompute the sales and data-quality reports from the stored silver, bronze and quarantine.
 
-    With ``touched_dates_only`` the shop-day report recomputes only the sale dates touched since
-    the silver rows that the stored report was built from, which are noted with each refresh.
-    An update that stopped before its reports is therefore caught up by the next one.
-    """
-    silver = silver_tables(spark, layout)
-    tx, fr, sup = silver["transactions"], silver["franchises"], silver["suppliers"]
-    version = next_update(spark, layout)
-    out: dict[str, DataFrame] = {}
-    tables = {e: layout.silver(e) for e in ("transactions", "franchises")}
-    sources = [(e, keyed.newest_batch(spark, t), keyed.repairs(spark, t)) for e, t in tables.items()]
-
-    def refresh(report: str, rows: DataFrame) -> None:
-        out[report] = refresh_report(spark, layout, report, rows, version)
-
-    def franchise_chain() -> None:
-        daily = franchise_daily_touched(spark, layout, report_sources(spark, layout)) if touched_dates_only else None
-        refresh("franchise_daily", reports.franchise_daily(tx, fr, gate=False) if daily is None else daily)
-        built_from = spark.createDataFrame(sources, "entity string, silver_batch int, repairs int")
-        store.write_version(built_from, layout.report_sources, version)
-        refresh("franchise_performance", reports.franchise_performance(out["franchise_daily"], fr, sup, gate=False))
-        refresh("supplier_performance", reports.supplier_performance(sup, out["franchise_performance"]))
-
-    def product_chain() -> None:
-        refresh("product_daily", reports.product_daily(tx, fr))
-        refresh("product_performance", reports.product_performance(out["product_daily"], tx))
-
-    def payment() -> None:
-        refresh("payment_daily", reports.payment_daily(tx, fr))
-
-    def quality() -> None:
-        quarantine = read_quarantine(spark, layout)
-        bronze = {e: read_bronze(spark, layout, e) for e in UPDATE_ORDER}
-        refresh("dq_rules", monitoring.dq_rules(quarantine, silver))
-        refresh("dq_entities", monitoring.dq_entities(bronze, silver, quarantine))
-
-    # The chains are independent Spark jobs; submitting them together lets the scheduler use
-    # the cluster while a small job of one chain is being planned.
-    def scoped(chain):
-        def run() -> None:
-            with cache_scope():
-                chain()
-
-        return run
-
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        chains = (franchise_chain, product_chain, payment, quality)
-        for done in [pool.submit(scoped(chain)) for chain in chains]:
-            done.result()
-    return out
-
-
-def dataset_counts(spark: SparkSession, layout: Layout) -> DataFrame:
-    """(dataset, layer, records) of the seventeen datasets of a root."""
-    silver = silver_tables(spark, layout)
-    datasets = [(f"bronze_{e}", "bronze", read_bronze(spark, layout, e)) for e in UPDATE_ORDER]
-    datasets += [(f"silver_{e}", "silver", silver[e]) for e in UPDATE_ORDER]
-    datasets.append(("quarantine", "quarantine", read_quarantine(spark, layout)))
-    for r in SALES_REPORTS + DQ_REPORTS:
-        datasets.append((r, "gold", store.read_latest(spark, layout.gold(r))))
-    return monitoring.layer_counts(datasets)
-
-
-def note_progress(spark: SparkSession, layout: Layout, moment: str, update_id: int) -> None:
-    """Store the time and the newest micro-batches; a restarted update keeps its first start."""
-    folder = f"{layout.updates}/{moment}"
-    if moment == "started" and update_id in store.versions(spark, folder):
-        return
-    newest = [(e, store.newest_batch(spark, layout.bronze(e)), keyed.newest_batch(spark, layout.silver(e))) for e in UPDATE_ORDER]
-    rows = spark.createDataFrame(newest, "entity string, bronze bigint, silver bigint").fillna(-1)
-    store.write_version(rows.withColumn("at", F.current_timestamp()), folder, update_id)
+def curate_all(
+    spark: SparkSession,
+    layout: Layout,
+    specs: Mapping[str, EntitySpec],
+    now: Column,
+    update_id: int,
+    max_files_per_batch: int | None = None,
+) -> None:
+    """Bring the silver tables, quarantine and metrics of all entities up to date with bronze."""
+    shrunk: set[str] = set()
+    for wave in update_waves(specs):
+        streams, renewed = [], []
+        for e in wave:
+            spec, anew = specs[e], judged_anew(spark, layout, e)
+            known = keyed.newest_batch(spark, layout.silver(e, anew)) is not None
+            stale = shrunk.intersection(spec.lookups) or rewritten_since(spark, layout, spec.delivered_as, update_id)
+            if known and anew != update_id and stale:
+                anew = update_id
+                renewed.append(e)
+            streams.append(start_curate(spark, spec, layout, now, max_files_per_batch, specs, update_id, anew))
+        _await_all(streams)
+        for e in renewed:
+            marker = spark.createDataFrame([(update_id,)], "update_id bigint")
+            store.write_version(marker, layout.judged_anew(e), update_id)
+        for e in wave:
+            merge_silver(spark, layout, specs[e])
+            if lost_keys(spark, layout, specs[e], update_id):
+                shrunk.add(e)
 
 
 def run_update(
@@ -519,37 +254,32 @@ def run_update(
     """One triggered update of all seventeen datasets under ``root``, in dependency order.
 
     Returns (dataset, layer, records). Running it again with no new commits changes no count;
-    a stopped run restarts from the checkpoints and finishes with the same result. With
-    ``touched_dates_only`` the shop-day report rewrites only the sale dates this update touched.
-    ``max_files_per_batch`` splits a large backlog of source files into several micro-batches.
-    ``specs`` may replace how an entity is curated, such as with card numbers cut to four digits,
-    and add entities of the caller's own, which get a silver table, rule counts and a checkpoint
-    each and share the quarantine.
+    a stopped run restarts from the checkpoints, under the same number, and finishes with the same
+    result. With ``touched_dates_only`` the shop-day report rewrites only the sale dates this update
+    touched. ``max_files_per_batch`` splits a large backlog of source files into several
+    micro-batches. ``specs`` may replace how an entity is curated, such as with card numbers cut to
+    four digits, and add entities of the caller's own, which get a silver table, rule counts and a
+    checkpoint each and share the quarantine.
     """
     ensure_utc(spark)
     layout = Layout(root)
     clock_col = clock(now)
-    update_id = 1 + next_update(spark, layout)
-    note_progress(spark, layout, "started", update_id)
+    specs = {**SPECS, **(specs or {})}
+    update_id = begin_update(spark, layout)
     # Sources are independent: their streams run side by side. Entities then run in waves, each
     # after the entities it references.
     _await_all(
         [start_ingest(spark, feeds[e], layout, clock_col, max_files_per_batch) for e in UPDATE_ORDER]
     )
-    specs = {**SPECS, **(specs or {})}
-    for wave in update_waves(specs):
-        _await_all(
-            [start_curate(spark, specs[e], layout, clock_col, max_files_per_batch, specs, update_id) for e in wave]
-        )
-        for e in wave:
-            merge_silver(spark, layout, specs[e])
+    curate_all(spark, layout, specs, clock_col, update_id, max_files_per_batch)
     try:
-        refresh_reports(spark, layout, touched_dates_only)
-    finally:
-        # A report that its checks stopped still ends the update, unless no report was refreshed.
-        if next_update(spark, layout) >= update_id:
-            note_progress(spark, layout, "finished", update_id)
-    return dataset_counts(spark, layout)
+        refresh_reports(spark, layout, update_id, touched_dates_only)
+    except ExpectationFailed:
+        # A report that its checks stopped still ends the update.
+        finish_update(spark, layout, update_id)
+        raise
+    finish_update(spark, layout, update_id)
+    return dataset_counts(spark, layout, specs)
 
 
 def full_refresh(

@@ -7,7 +7,8 @@ from collections import Counter
 from sifter.plans.entities import PRODUCTS, TRANSACTIONS, redact_card_numbers, with_redaction
 from sifter.plans.retail import DEFAULT_NOW, RetailRun
 from sifter.sources.changelog import table_feeds
-from sifter.streaming.update import Layout, read_metrics, read_quarantine, read_silver, run_update
+from sifter.streaming.tables import Layout, read_metrics, read_quarantine, read_silver
+from sifter.streaming.update import run_update
 
 
 def test_price_list_and_redacted_sales_in_one_update(spark, odd, scratch):

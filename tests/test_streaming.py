@@ -8,12 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from sifter.operators.quality import ExpectationFailed
-from sifter.plans import reports
+from sifter.plans import monitoring, reports
 from sifter.plans.retail import RetailRun
-from sifter.sources import store
-from sifter.sources.changelog import RAW_SCHEMAS, ChangeFeed, read_change_log, table_feeds
-from sifter.streaming import update
-from sifter.streaming.update import Layout, read_quarantine, read_silver, run_update
+from sifter.sources import days, store
+from sifter.sources.changelog import RAW_SCHEMAS, ChangeFeed, read_change_log, read_feed, table_feeds
+from sifter.streaming import publish, tables, update
+from sifter.streaming.audit import update_history
+from sifter.streaming.changes import restated_days
+from sifter.streaming.tables import Layout, read_quarantine, read_report, read_silver, report_versions
+from sifter.streaming.update import run_update
 
 CUT = datetime(2024, 3, 4)
 ENTITIES = ("suppliers", "franchises", "customers", "transactions")
@@ -52,10 +55,9 @@ def two(spark, sf001, tmp_path_factory):
     layout = Layout(f"{base}/data")
     feeds = deliver(spark, sf001, f"{base}/feeds", 1)
     run_update(spark, feeds, layout.root)
-    first_fd = store.latest_version(spark, layout.gold("franchise_daily"))
     deliver(spark, sf001, f"{base}/feeds", 2)
     final = counts(run_update(spark, feeds, layout.root, touched_dates_only=True))
-    return layout, feeds, first_fd, final
+    return layout, feeds, final
 
 
 def test_stream_equals_batch(spark, sf001, single):
@@ -76,22 +78,21 @@ def test_rerun_without_new_commits_changes_nothing(single):
 def test_reports_stored_after_gates(spark, sf001, single):
     layout, _, _ = single
     run = RetailRun.from_folder(spark, sf001)
-    stored = store.read_latest(spark, layout.gold("franchise_daily"))
+    stored = read_report(spark, layout, "franchise_daily")
     assert same_rows(stored, reports.franchise_daily(run.silver("transactions"), run.silver("franchises")))
 
 
 def test_failed_gate_keeps_previous_report(spark, single):
     layout, _, _ = single
-    table = layout.gold("franchise_daily")
-    before = store.latest_version(spark, table)
-    bad = store.read_latest(spark, table).withColumn("franchise_id", F.lit(None).cast("bigint"))
+    before = report_versions(spark, layout, "franchise_daily")
+    bad = read_report(spark, layout, "franchise_daily").withColumn("franchise_id", F.lit(None).cast("bigint"))
     with pytest.raises(ExpectationFailed):
-        update.publish(spark, bad, table, before + 1, reports.franchise_daily_gates())
-    assert store.latest_version(spark, table) == before
+        publish.publish(spark, layout, "franchise_daily", bad, before[-1] + 1, reports.franchise_daily_gates())
+    assert report_versions(spark, layout, "franchise_daily") == before
 
 
 def test_two_deliveries_ingest_every_appended_row_once(two, single):
-    _, _, _, final = two
+    _, _, final = two
     _, full, _ = single
     for e in ENTITIES:
         assert final[f"bronze_{e}"] == full[f"bronze_{e}"]
@@ -101,17 +102,31 @@ def test_two_deliveries_ingest_every_appended_row_once(two, single):
 
 def test_touched_dates_refresh_equals_full_recompute(spark, two):
     layout = two[0]
-    stored = store.read_latest(spark, layout.gold("franchise_daily"))
+    stored = read_report(spark, layout, "franchise_daily")
     full = reports.franchise_daily(read_silver(spark, layout, "transactions"), read_silver(spark, layout, "franchises"))
     assert same_rows(stored, full, drop=())
 
 
-def test_restated_days_differ_where_both_present(spark, two):
-    from sifter.streaming.changes import restated_days
-
-    layout, _, first_fd, _ = two
+def test_a_late_sale_rewrites_its_own_day_only(spark, two):
+    layout, feeds, _ = two
     table = layout.gold("franchise_daily")
-    diff = restated_days(store.read_version(spark, table, first_fd), store.read_latest(spark, table))
+    before = days.written_by(spark, table, 2)
+    day = sorted(before)[3]
+    sale = read_silver(spark, layout, "transactions", where=F.col("txn_date") == day).first()
+    # A made-up further sale of the same customer, committed last.
+    copied = F.trim("transactionID") == str(sale.transaction_id)
+    late = read_feed(spark, feeds["transactions"]).where(copied & (F.col("_commit") == sale["_commit"])).limit(1)
+    late = late.withColumns({"transactionID": F.lit("99"), "_commit": F.lit(10**9).cast("bigint")})
+    late.write.parquet(feeds["transactions"].folder.replace("*", "delivery=3"))
+    run_update(spark, feeds, layout.root, touched_dates_only=True)
+    assert days.written_by(spark, table, 3) == before | {day: 3}
+    assert store.folders(spark, f"{table}/rows/v=3", "sales_date=") == [day.isoformat()]
+    full = reports.franchise_daily(read_silver(spark, layout, "transactions"), read_silver(spark, layout, "franchises"))
+    assert same_rows(read_report(spark, layout, "franchise_daily"), full, drop=())
+
+
+def test_restated_days_differ_where_both_present(spark, two):
+    diff = restated_days(*(read_report(spark, two[0], "franchise_daily", v) for v in (1, 2)))
     both = diff.where(F.col("revenue_before").isNotNull() & F.col("revenue_after").isNotNull())
     assert both.where((F.col("revenue_before") == F.col("revenue_after")) &
                       (F.col("transactions_before") == F.col("transactions_after"))).count() == 0
@@ -163,7 +178,7 @@ def test_rewrite_commit_in_two_files_is_skipped_whole(spark, tmp_path, delivered
         take()
     supplier_rows(spark, [(2, "update", "1")]).coalesce(1).write.parquet(f"{folder}/b")
     take(1 if delivered == "file by file" else None)
-    assert [r["supplierID"] for r in update.read_bronze(spark, layout, "suppliers").collect()] == ["1"]
+    assert [r["supplierID"] for r in tables.read_bronze(spark, layout, "suppliers").collect()] == ["1"]
 
 
 def test_report_catches_up_after_an_update_that_stopped_before_it(spark, sf001, tmp_path, monkeypatch):
@@ -179,7 +194,7 @@ def test_report_catches_up_after_an_update_that_stopped_before_it(spark, sf001,
         with pytest.raises(KeyboardInterrupt):
             run_update(spark, feeds, layout.root, touched_dates_only=True)
     run_update(spark, feeds, layout.root, touched_dates_only=True)
-    stored = store.read_latest(spark, layout.gold("franchise_daily"))
+    stored = read_report(spark, layout, "franchise_daily")
     tables = [read_silver(spark, layout, e) for e in ("transactions", "franchises")]
     assert same_rows(stored, reports.franchise_daily(*tables), drop=())
 
@@ -192,7 +207,7 @@ def test_empty_partitioned_version_can_be_read(spark, tmp_path):
 
 def test_each_update_stores_its_report_checks(spark, single):
     layout, first, _ = single
-    found = update.report_check_history(spark, layout).collect()
+    found = tables.report_check_history(spark, layout).collect()
     assert len(found) == 10 and {r.update_id for r in found} == {1, 2}
     assert all(r.violations == 0 and r.checked_rows == first[r.report] for r in found)
 
@@ -200,12 +215,64 @@ def test_each_update_stores_its_report_checks(spark, single):
 def test_checks_are_recorded_for_counted_and_stopped_reports(spark, tmp_path):
     layout = Layout(str(tmp_path))
     rows = spark.createDataFrame([(1, CUT, -5.0), (2, CUT, 3.0)], "franchise_id bigint, sales_date timestamp, revenue double")
-    stored = update.refresh_report(spark, layout, "franchise_daily", rows, 0)
+    rows = rows.withColumn("sales_date", F.to_date("sales_date"))
+    stored = publish.refresh_report(spark, layout, "franchise_daily", rows, 1)
     assert stored.count() == 2
     with pytest.raises(ExpectationFailed):
-        update.refresh_report(spark, layout, "franchise_daily", rows.withColumn("sales_date", F.lit(None).cast("timestamp")), 1)
-    outcome = {(r.update_id, r.rule): r.violations for r in update.report_check_history(spark, layout).collect()}
+        publish.refresh_report(spark, layout, "franchise_daily", rows.withColumn("sales_date", F.lit(None).cast("date")), 2)
+    outcome = {(r.update_id, r.rule): r.violations for r in tables.report_check_history(spark, layout).collect()}
     assert outcome == {
         (1, "pk_not_null"): 0, (1, "non_negative_revenue"): 1, (2, "pk_not_null"): 2, (2, "non_negative_revenue"): 1
     }
-    assert store.versions(spark, layout.gold("franchise_daily")) == [0]
+    assert report_versions(spark, layout, "franchise_daily") == [1]
+
+
+def test_an_update_stopped_after_any_report_goes_on_as_the_same_one(spark, sf001, tmp_path, monkeypatch):
+    feeds, layout = deliver(spark, sf001, f"{tmp_path}/feeds", 1), Layout(f"{tmp_path}/data")
+    refresh, last = publish.refresh_report, ""
+
+    def stop(spark, layout, report, *rest):
+        out = refresh(spark, layout, report, *rest)
+        if report == last:
+            raise KeyboardInterrupt
+        return out
+
+    with monkeypatch.context() as m:
+        m.setattr(publish, "refresh_report", stop)
+        for last in tables.SALES_REPORTS + tables.DQ_REPORTS:
+            with pytest.raises(KeyboardInterrupt):
+                run_update(spark, feeds, layout.root, touched_dates_only=True)
+            # The streams have done their part; only the reports are left.
+            m.setattr(update, "start_ingest", lambda *_: None)
+            m.setattr(update, "_await_all", lambda _: None)
+            m.setattr(update, "curate_all", lambda *_: None)
+    run_update(spark, feeds, layout.root, touched_dates_only=True)
+    assert [r.update_id for r in update_history(spark, layout).collect()] == [1]
+    checks = tables.report_check_history(spark, layout).collect()
+    assert len(checks) == 5 and {r.update_id for r in checks} == {1}
+
+
+def test_a_commit_that_proves_to_be_a_rewrite_is_taken_back_everywhere(spark, sf001, tmp_path):
+    """Made-up delivery: all inserts first, then the updates and deletes of the same commits."""
+    feeds, layout = {}, Layout(f"{tmp_path}/data")
+    for part in (1, 2):
+        for e in ENTITIES:
+            log, folder = read_change_log(spark, sf001, e), f"{tmp_path}/feeds/raw_{e}"
+            inserted = F.col("_change_type") == "insert"
+            log.where(inserted if part == 1 else ~inserted).write.parquet(f"{folder}/delivery={part}")
+            feeds[e] = ChangeFeed(e, f"{folder}/*", "*.parquet")
+        found = counts(run_update(spark, feeds, layout.root))
+    run = RetailRun.from_folder(spark, sf001)
+    for e in ENTITIES:
+        assert found[f"bronze_{e}"] == run.bronze(e).count()
+        assert same_rows(read_silver(spark, layout, e), run.silver(e))
+    assert same_rows(read_quarantine(spark, layout), run.quarantine)
+    rule = ["entity", "rule", "passed_records", "failed_records"]
+    history = tables.rule_metrics_history(spark, layout)
+    summed = history.groupBy("entity", "rule").agg(*(F.sum(c).alias(c) for c in rule[2:]))
+    expected = monitoring.rule_metrics({e: run.checked(e) for e in ENTITIES}, run.now)
+    assert same_rows(summed, expected.select(*rule), drop=())
+    assert {r.update_id for r in history.collect()} == {1, 2}
+    daily = reports.franchise_daily(run.silver("transactions"), run.silver("franchises"))
+    assert same_rows(read_report(spark, layout, "franchise_daily"), daily)
+    assert counts(run_update(spark, feeds, layout.root)) == found
