@@ -43,8 +43,20 @@ def _write(rows: DataFrame, folder: str, version: int, partition_by: tuple[str,
     store.write_version(laid_out, folder, version, partition_by)
 
 
+def write_merged(rows: DataFrame, table: str, batch: int, partition_by: tuple[str, ...] = ()) -> None:
+    """Store one row per key as the state of the table after micro-batch ``batch``."""
+    _write(rows if partition_by else rows.hint("rebalance"), f"{table}/merged", batch, partition_by)
+
+
+def is_merged(spark: SparkSession, table: str, batch: int) -> bool:
+    """Whether the state after ``batch`` is stored."""
+    return batch in store.versions(spark, f"{table}/merged")
+
+
 def newest_batch(spark: SparkSession, table: str) -> int | None:
-    return store.latest_version(spark, f"{table}/changes")
+    """The last micro-batch whose rows the table holds."""
+    newest = [store.latest_version(spark, f"{table}/{part}") for part in ("changes", "merged")]
+    return max((v for v in newest if v is not None), default=None)
 
 
 def repairs(spark: SparkSession, table: str) -> int:

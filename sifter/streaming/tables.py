@@ -60,6 +60,9 @@ METRICS_SCHEMA = T.StructType(
 COMMIT = T.StructField("_commit", T.LongType())
 BATCH = T.StructField("batch", T.LongType())
 
+# Number of the micro-batch that stands for all rows of a compacted table, and of none at all.
+BASE, NOTHING = -1, -2
+
 SALES_REPORTS = (
     "franchise_daily",
     "franchise_performance",
@@ -141,7 +144,7 @@ def silver_folder(spark: SparkSession, layout: Layout, entity: str) -> str:
     return layout.silver(entity, judged_anew(spark, layout, entity))
 
 
-def rewrites(spark: SparkSession, layout: Layout, entity: str, after: int = -2) -> DataFrame:
+def rewrites(spark: SparkSession, layout: Layout, entity: str, after: int = NOTHING) -> DataFrame:
     """Commits found to be upstream rewrites (by bronze micro-batches later than ``after``)."""
     found = store.read_batches(spark, layout.rewrites(entity), T.StructType([COMMIT, BATCH]))
     return found.where(F.col("batch") > after).select("_commit").distinct()
@@ -233,17 +236,21 @@ def _note(spark: SparkSession, layout: Layout, moment: str, update_id: int) -> N
         anew = judged_anew(spark, layout, e)
         silver = keyed.newest_batch(spark, layout.silver(e, anew))
         newest.append((e, store.newest_batch(spark, layout.bronze(e)), silver, anew))
-    rows = spark.createDataFrame(newest, "entity string, bronze bigint, silver bigint, judged_anew bigint").fillna(-1)
+    rows = spark.createDataFrame(newest, "entity string, bronze bigint, silver bigint, judged_anew bigint").fillna(NOTHING)
     store.write_version(rows.withColumn("at", F.current_timestamp()), f"{layout.updates}/{moment}", update_id)
 
 
-def begin_update(spark: SparkSession, layout: Layout) -> int:
-    """Number of the update that begins now. One that was stopped goes on under its own number."""
+def begin_update(spark: SparkSession, layout: Layout, number: int | None = None) -> int:
+    """Number of the update that begins now, by default the next one.
+
+    An update that was stopped goes on under its own number.
+    """
     started = store.latest_version(spark, f"{layout.updates}/started") or 0
     if started > (store.latest_version(spark, f"{layout.updates}/finished") or 0):
         return started
-    _note(spark, layout, "started", started + 1)
-    return started + 1
+    number = number or started + 1
+    _note(spark, layout, "started", number)
+    return number
 
 
 def finish_update(spark: SparkSession, layout: Layout, update_id: int) -> None:

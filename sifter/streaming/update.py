@@ -32,7 +32,9 @@ from sifter.sources.changelog import RAW_SCHEMAS, ChangeFeed, rewrite_commits, w
 from sifter.streaming.changes import recoverable_orphans, supplier_warning_drift
 from sifter.streaming.publish import refresh_reports
 from sifter.streaming.tables import (
+    BASE,
     BATCH,
+    NOTHING,
     Layout,
     begin_update,
     bronze_schema,
@@ -177,6 +179,9 @@ def start_curate(
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     stream = reader.parquet(layout.bronze(spec.delivered_as))
+    if keyed.is_merged(spark, layout.silver(entity, anew), BASE):
+        # A compacted silver table already holds what compacted bronze rows have led to.
+        stream = stream.where(F.col("batch") > BASE)
     return (
         stream.writeStream.foreachBatch(process)
         .queryName(f"silver_{entity}_{uuid.uuid4().hex[:8]}")
@@ -196,7 +201,7 @@ def rewritten_since(spark: SparkSession, layout: Layout, entity: str, update_id:
     started = store.read_version(spark, f"{layout.updates}/started", update_id)
     last = started.where(F.col("entity") == entity).first()["bronze"]
     proved = rewrites(spark, layout, entity, after=last)
-    if last < 0 or proved.isEmpty():
+    if last == NOTHING or proved.isEmpty():
         return False
     taken = store.read_batches(spark, layout.bronze(entity), bronze_schema(entity).add(BATCH)).where(F.col("batch") <= last)
     return not taken.join(broadcast_if_small(proved), "_commit", "left_semi").isEmpty()
