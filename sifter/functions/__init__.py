@@ -1,6 +1,6 @@
 """Column expressions: cleaning, safe typing, raw records and data-quality rules."""
 
-from sifter.functions.casting import blank, event_date, parse_timestamp, safe_cast
+from sifter.functions.casting import blank, event_date, parse_timestamp, safe_cast, whole_number
 from sifter.functions.records import business_columns, raw_record, row_fingerprint
 from sifter.functions.rules import (
     EMAIL_PATTERN,
@@ -33,5 +33,5 @@ __all__ = [
     "business_columns", "canonicalize", "clean_text", "coordinates", "equals", "event_date",
     "failed_rules", "in_range", "lookup_value", "mask_keep_last", "matches", "normalize_case",
     "not_null", "null_safe", "one_of", "parse_timestamp", "raw_record", "references",
-    "row_fingerprint", "safe_cast", "time_window",
+    "row_fingerprint", "safe_cast", "time_window", "whole_number",
 ]

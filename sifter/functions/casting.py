@@ -33,6 +33,12 @@ def safe_cast(c: ColumnOrName, data_type: str) -> Column:
     return F.when(text.rlike(DECIMAL_TEXT), typed) if data_type.startswith("decimal") else typed
 
 
+def whole_number(c: ColumnOrName) -> Column:
+    """A whole number in plain notation, with nothing but spaces (U+0020) around it, else NULL."""
+    text = F.trim(_col(c).cast("string"))
+    return F.when(text.rlike(r"^[+-]?\d+\z"), text.try_cast("bigint"))
+
+
 def parse_timestamp(c: ColumnOrName) -> Column:
     """An ISO date-time text as a timestamp in the session time zone, else NULL.
 

@@ -34,11 +34,6 @@ def attach_max(df: DataFrame, col: str, alias: str) -> DataFrame:
     return attach_scalars(df, df.agg(F.max(col).alias(alias)))
 
 
-def _on(left: DataFrame, right: DataFrame, keys: Sequence[str]):
-    """Null-safe equality on ``keys`` (a NULL group is a group of its own)."""
-    return [left[k].eqNullSafe(right[k]) for k in keys]
-
-
 def global_rank(
     df: DataFrame,
     measure: str,
@@ -50,69 +45,60 @@ def global_rank(
     """Rank of every row by ``measure`` descending (ties share a rank, gaps follow), NULLs last.
 
     Equivalent to ``rank() OVER (PARTITION BY by ORDER BY measure DESC)`` but without moving a
-    whole group (or, with no ``by``, the whole table) into one partition:
-
-    * rows are range-bucketed by approximate quantiles of the measure within their group, so each
-      bucket holds about 1/``buckets`` of the group and equal values share a bucket;
-    * a value that spans two or more quantiles (a heavy tie, such as customers with no revenue)
-      and the NULLs get buckets of their own; all their rows share one rank, which follows from
-      bucket counts alone, and they are spread over tasks by a hash of the row;
-    * the other buckets are ranked by a window partitioned by bucket, and every rank is shifted by
-      the number of rows in the buckets above.
-
-    Only the bounds and one count per bucket are joined back. ``ascending_rank_col`` adds the
-    rank by ``measure`` ascending for non-NULL values.
+    whole group (or, with no ``by``, the whole table) into one task. Rows are sorted into
+    ``buckets`` ranges of (group, measure); equal rows are told apart by a hash, so a value that
+    many rows share is spread over several ranges. Each range is ranked by itself and shifted by
+    the rows of its group in the ranges before. A value at the edge of several ranges takes its
+    first place in any of them. Only the edges, two per range and group, are joined back.
+
+    ``ascending_rank_col`` adds the rank by ``measure`` ascending for non-NULL values.
     """
-    spark = df.sparkSession
     by = list(by)
-    # The input is read several times (bounds, bucket counts, ranking): compute it once.
+    # Ranges are chosen on a sample, so the input would be computed twice; their numbers must last.
     df = materialize(df)
-    n = buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    value = F.col(measure)
-    probs = [i / n for i in range(1, n)] or [0.5]
-    bounds = df.groupBy(*by).agg(F.percentile_approx(value, probs, 10000).alias("_bounds"))
-    if by:
-        bounds = broadcast_if_small(bounds)
-        keyed = df.join(bounds, on=_on(df, bounds, by), how="inner").drop(*[bounds[k] for k in by])
-    else:
-        keyed = attach_scalars(df, bounds)
-    below = F.coalesce(F.size(F.filter(F.col("_bounds"), lambda b: b < value)), F.lit(0))
-    equal = F.coalesce(F.size(F.filter(F.col("_bounds"), lambda b: b == value)), F.lit(0))
-    tied = value.isNull() | (equal >= 2)
-    keyed = keyed.withColumns(
-        {
-            "_bucket": F.when(value.isNull(), F.lit(-1)).otherwise(2 * below + (equal >= 2).cast("int")),
-            # Rows of a tied bucket share one rank; spread them over tasks by a hash of the row.
-            "_spread": F.when(tied, F.pmod(F.xxhash64(*df.columns), F.lit(n))).otherwise(F.lit(-1)),
-        }
-    ).drop("_bounds")
-    per_bucket = keyed.groupBy(*by, "_bucket").agg(F.count(value).alias("_nn"))
-    above = Window.partitionBy(*by).orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
-        *by,
-        "_bucket",
-        "_nn",
-        F.coalesce(F.sum("_nn").over(above), F.lit(0)).alias("_offset"),
-        F.sum("_nn").over(Window.partitionBy(*by)).alias("_total_nn"),
+    n = buckets or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ranges = df.repartitionByRange(n, *by, F.desc(measure), F.xxhash64(*df.columns))
+    ranges = materialize(ranges.withColumn("_range", F.spark_partition_id()))
+    local = Window.partitionBy("_range", *by).orderBy(F.desc(measure))
+    placed = ranges.withColumns({"_start": F.rank().over(local), "_end": F.count(F.lit(1)).over(local)})
+
+    earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    edge = lambda value, start, end: F.struct(value.alias("_value"), start.alias("_from"), end.alias("_to"))
+    edges = placed.groupBy("_range", *by).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count(measure).alias("_known"),
+        edge(F.min_by(measure, "_start"), F.min("_start"), F.min("_end")).alias("_top"),
+        edge(F.max_by(measure, "_start"), F.max("_start"), F.max("_end")).alias("_bottom"),
     )
-    offsets = broadcast_if_small(offsets)
-    keys = [*by, "_bucket"]
-    joined = keyed.join(offsets, on=_on(keyed, offsets, keys), how="inner").drop(*[offsets[k] for k in keys])
-    is_tied = F.col("_spread") >= 0
-    local = Window.partitionBy(*by, "_bucket", "_spread").orderBy(F.desc(measure))
-    out = joined.withColumn(
-        rank_col,
-        (F.col("_offset") + F.when(is_tied, F.lit(1)).otherwise(F.rank().over(local))).cast("int"),
+    edges = materialize(
+        edges.withColumns({
+            "_before": F.coalesce(F.sum("_rows").over(earlier), F.lit(0)),
+            "_all_known": F.sum("_known").over(Window.partitionBy(*by)),
+        })
     )
-    if ascending_rank_col:
-        ties = F.when(is_tied, F.col("_nn")).otherwise(
-            F.count(F.lit(1)).over(Window.partitionBy(*by, "_bucket", "_spread", measure))
+    shared = (
+        edges.select(*by, "_range", "_before", F.explode(F.array("_top", "_bottom")).alias("_edge"))
+        .groupBy(*by, F.col("_edge._value").alias(measure))
+        .agg(
+            F.min(F.col("_before") + F.col("_edge._from")).alias("_first"),
+            F.max(F.col("_before") + F.col("_edge._to")).alias("_last"),
+            F.count_distinct("_range").alias("_ranges"),
         )
-        out = out.withColumn(
-            ascending_rank_col,
-            F.when(value.isNotNull(), (F.col("_total_nn") - (F.col(rank_col) - 1) - ties + 1).cast("int")),
-        )
-    return out.drop("_bucket", "_spread", "_nn", "_offset", "_total_nn")
+        .where("_ranges > 1")
+        .drop("_ranges")
+    )
+    out = placed
+    for side, keys in ((edges.select("_range", *by, "_before", "_all_known"), ["_range", *by]), (shared, [*by, measure])):
+        names = {k: f"_key{i}" for i, k in enumerate(keys)}
+        side = broadcast_if_small(side.withColumnsRenamed(names))
+        same = [F.col(k).eqNullSafe(F.col(name)) for k, name in names.items()]
+        out = out.join(side, on=same, how="left").drop(*names.values())
+    first = F.coalesce("_first", F.col("_before") + F.col("_start")).cast("int")
+    last = F.coalesce("_last", F.col("_before") + F.col("_end"))
+    ranks = {rank_col: first}
+    if ascending_rank_col:
+        ranks[ascending_rank_col] = F.when(F.col(measure).isNotNull(), (F.col("_all_known") - last + 1).cast("int"))
+    return out.select(*df.columns, *[rank.alias(name) for name, rank in ranks.items()])
 
 
 def rank_bands(rank: Column, ascending_rank: Column, n: int = 10) -> Column:

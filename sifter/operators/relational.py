@@ -75,6 +75,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def heavy_keys(df: DataFrame, key: str, parts: int) -> list:
+    """Values of ``key`` that more than one in ``parts`` rows have, so fewer than ``parts`` of them."""
+    known = df.select(key).where(F.col(key).isNotNull())
+    least = known.count() / parts
+    return [r[0] for r in known.groupBy(key).count().where(F.col("count") > least).collect()]
+
+
 def mark_known(
     df: DataFrame,
     dim: DataFrame,
@@ -82,15 +89,16 @@ def mark_known(
     marker: str,
     dim_key: str | None = None,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    null_spread: int = 64,
+    spread: int = 64,
 ) -> DataFrame:
     """Left join that adds ``marker`` = True where ``df.key`` exists in ``dim`` (else NULL).
 
     Every row of ``df`` is kept exactly once: the lookup keys are made distinct first, so a
     dimension with repeated keys cannot multiply rows. The key set is broadcast when its size
-    check passes. Otherwise both sides are shuffled by key; rows whose key is NULL can never
-    match, so they are spread over ``null_spread`` partitions by a hash of the row instead of
-    all landing in the one partition NULL hashes to (anonymous sales are a large share).
+    check passes. Otherwise both sides are shuffled by key. Rows of a key that would fill more
+    than an average partition (the busiest shop), and rows without a key, which never match
+    (anonymous sales), are then dealt out to ``spread`` partitions by a hash of the row; of the
+    lookup side, only those few keys are repeated as often.
     """
     keys = (
         dim.select(F.col(dim_key or key).alias(key))
@@ -101,11 +109,12 @@ def mark_known(
     small = broadcast_if_small(keys, max_broadcast_rows)
     if small is not keys:
         return df.join(small, on=key, how="left")
-    spread = F.when(F.col(key).isNull(), F.pmod(F.xxhash64(*df.columns), F.lit(null_spread))).otherwise(F.lit(0))
-    salted = df.withColumn("_spread", spread)
-    return salted.join(keys.withColumn("_spread", F.lit(0).cast("bigint")), on=[key, "_spread"], how="left").drop(
-        "_spread"
-    )
+    heavy = heavy_keys(df, key, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    is_heavy = F.col(key).isin(heavy) if heavy else F.lit(False)
+    dealt = F.when(F.col(key).isNull() | is_heavy, F.pmod(F.xxhash64(*df.columns), F.lit(spread))).otherwise(F.lit(0))
+    salts = F.when(is_heavy, F.sequence(F.lit(0), F.lit(spread - 1))).otherwise(F.array(F.lit(0)))
+    salted_keys = keys.withColumn("_salt", F.explode(salts.cast("array<bigint>")))
+    return df.withColumn("_salt", dealt).join(salted_keys, on=[key, "_salt"], how="left").drop("_salt")
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

@@ -18,25 +18,21 @@ DOUBLE = "double"
 
 
 def region_daily(transactions: DataFrame, franchises: DataFrame) -> DataFrame:
-    """Daily sales per shop region: revenue, sales, items, trading shops and distinct customers."""
-    shops = franchises.select("franchise_id", "region")
-    joined = transactions.select("franchise_id", "txn_date", "customer_id", "total_price", "quantity").join(
-        shops, on="franchise_id", how="inner"
+    """Daily sales per shop region: revenue, sales, items, trading shops and distinct customers.
+
+    Sales are reduced to one row per shop, day and customer before they meet the shops; all
+    anonymous sales of a shop and day are one such row.
+    """
+    visits = transactions.groupBy("franchise_id", "txn_date", "customer_id").agg(
+        F.sum("total_price").alias("revenue"), F.count(F.lit(1)).alias("transactions"), F.sum("quantity").alias("items_sold")
     )
-    return joined.groupBy("region", "txn_date").agg(
-        F.sum("total_price").alias("revenue"),
-        F.count(F.lit(1)).alias("transactions"),
-        F.sum("quantity").alias("items_sold"),
+    shops = broadcast_if_small(franchises.select("franchise_id", "region"))
+    return visits.join(shops, "franchise_id").groupBy("region", F.col("txn_date").alias("sales_date")).agg(
+        F.sum("revenue").cast(MONEY).alias("revenue"),
+        F.sum("transactions").alias("transactions"),
+        F.sum("items_sold").alias("items_sold"),
         F.count_distinct("franchise_id").alias("franchises"),
         F.count_distinct("customer_id").alias("customers"),
-    ).select(
-        "region",
-        F.col("txn_date").alias("sales_date"),
-        "revenue",
-        "transactions",
-        "items_sold",
-        "franchises",
-        "customers",
     )
 
 
@@ -293,18 +289,33 @@ def loyalty_share(transactions: DataFrame) -> DataFrame:
     )
 
 
-def approx_franchise_daily_customers(
-    transactions: DataFrame, franchises: DataFrame, relative_error: float = 0.01
-) -> DataFrame:
-    """Shop-day revenue and sales with a HyperLogLog++ estimate of distinct loyalty customers."""
-    daily = transactions.groupBy("franchise_id", "txn_date").agg(
+def shop_day_sketches(transactions: DataFrame) -> DataFrame:
+    """Per shop and day: revenue, sales, and a sketch of the distinct loyalty customers.
+
+    The sketches can be stored and merged over any set of shops and days, which plain counts of
+    distinct customers cannot. A sketch starts with a few bytes and never exceeds some 4 KB.
+    """
+    return transactions.groupBy("franchise_id", F.col("txn_date").alias("sales_date")).agg(
         F.sum("total_price").alias("revenue"),
         F.count(F.lit(1)).alias("transactions"),
-        F.approx_count_distinct("customer_id", relative_error).alias("customers_approx"),
+        F.hll_sketch_agg("customer_id", F.lit(12)).alias("customers"),
     )
-    shops = franchises.select("franchise_id")
-    return daily.join(shops, on="franchise_id", how="inner").select(
-        "franchise_id", F.col("txn_date").alias("sales_date"), "revenue", "transactions", "customers_approx"
+
+
+def approx_franchise_daily_customers(sketches: DataFrame, franchises: DataFrame) -> DataFrame:
+    """Shop-day revenue and sales with an estimate of distinct loyalty customers from their sketches."""
+    return sketches.join(broadcast_if_small(franchises.select("franchise_id")), "franchise_id").select(
+        "franchise_id", "sales_date", "revenue", "transactions", F.hll_sketch_estimate("customers").alias("customers_approx")
+    )
+
+
+def approx_region_daily(sketches: DataFrame, franchises: DataFrame) -> DataFrame:
+    """Daily sales per shop region with estimated customers, merged from the shop-day sketches."""
+    shops = broadcast_if_small(franchises.select("franchise_id", "region"))
+    return sketches.join(shops, "franchise_id").groupBy("region", "sales_date").agg(
+        F.sum("revenue").cast(MONEY).alias("revenue"),
+        F.sum("transactions").alias("transactions"),
+        F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("customers_approx"),
     )
 
 

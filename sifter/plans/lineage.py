@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sifter.functions import business_columns, canonicalize, lookup_value, raw_record, row_fingerprint, safe_cast
+from sifter.functions import business_columns, canonicalize, lookup_value, raw_record, row_fingerprint, whole_number
 from sifter.plans.entities import UPDATE_ORDER, redact_card_numbers
 from sifter.sources.changelog import commit_summary
 
@@ -34,7 +34,7 @@ def redacted_raw_records(bronze_transactions: DataFrame) -> DataFrame:
     """Raw records of ingested sales with the card number cut to its last four characters."""
     record = raw_record(business_columns(bronze_transactions), redact_card_numbers())
     return bronze_transactions.select(
-        safe_cast("transactionID", "bigint").cast("string").alias("record_key"),
+        whole_number("transactionID").cast("string").alias("record_key"),
         "_commit",
         record.alias("raw_record"),
     ).withColumn("row_hash", row_fingerprint(F.col("raw_record")))

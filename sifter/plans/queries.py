@@ -270,7 +270,16 @@ def loyalty_share(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_franchise_daily_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Shop-day sales with an estimated distinct-customer count."""
-    return analysis.approx_franchise_daily_customers(*_tx_fr(retail_run(spark, folder)))
+    tx, fr = _tx_fr(retail_run(spark, folder))
+    return analysis.approx_franchise_daily_customers(analysis.shop_day_sketches(tx), fr)
+
+
+def approx_region_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily sales per region with estimated distinct customers, from stored shop-day sketches."""
+    tx, fr = _tx_fr(retail_run(spark, folder))
+    table = f"{new_root(spark, 'sketches')}/shop_days"
+    store.write_version(analysis.shop_day_sketches(tx), table, 0)
+    return analysis.approx_region_daily(store.read_version(spark, table, 0), fr)
 
 
 def approx_product_reach(spark: SparkSession, folder: str) -> DataFrame:
@@ -419,7 +428,7 @@ def nearest_supplier(spark: SparkSession, folder: str) -> DataFrame:
 
 def _forecast(spark: SparkSession, folder: str) -> DataFrame:
     sales = retail_run(spark, folder).silver("transactions")
-    return planning.demand_forecast(sales, since=date(2024, 3, 1), first_day=date(2024, 3, 15))
+    return planning.demand_forecast(sales, first_day=date(2024, 3, 15))
 
 
 def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:

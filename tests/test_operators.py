@@ -19,7 +19,7 @@ from sifter.plans import monitoring, reports
 @pytest.mark.parametrize("buckets", [1, 3, 8])
 def test_global_rank_equals_single_partition_rank(spark, buckets):
     rng = random.Random(7)
-    rows = [(i, rng.choice([None, 0, 1, 2, 2, 3, 5, 5, 5, 8, 13]) if i % 9 else None) for i in range(300)]
+    rows = [(i, rng.choice([None, 0, 1, 2, 2, 3, 5, 5, 5, 8, 13, i + 20]) if i % 9 else None) for i in range(300)]
     df = spark.createDataFrame(rows, "id int, v int")
     expected = df.select(
         "id",
@@ -74,6 +74,22 @@ def test_mark_known_never_multiplies_rows(spark):
         assert mark_known(facts, dim, "k", "m", max_broadcast_rows=limit).count() == 3
 
 
+def test_a_heavy_key_is_dealt_out_to_many_tasks(spark):
+    rows = [(1 if i % 10 == 0 else None if i % 10 == 1 else i, i) for i in range(4000)]
+    facts = spark.createDataFrame(rows, "k bigint, n int")
+    dim = spark.createDataFrame([(1,)] + [(i,) for i in range(0, 4000, 3)], "k bigint")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        out = mark_known(facts, dim, "k", "m", max_broadcast_rows=0).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set(setting, before)
+    known = {1, *range(0, 4000, 3)}
+    assert sorted((r.n, bool(r.m)) for r in out) == [(n, k in known) for k, n in rows]
+    assert len({r.task for r in out if r.k == 1}) > 4 and len({r.task for r in out if r.k is None}) > 4
+
+
 def test_latest_per_key_collapses_copies(spark):
     df = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (1, 2, "c"), (2, 1, "z")] + [(3, 1, "x")] * 50,
                                "k int, c int, h string")
