@@ -75,6 +75,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def spread_out(df: DataFrame) -> DataFrame:
+    """Deal out rows whose files give fewer tasks than there are cores.
+
+    A Parquet row group is never read by two tasks, so costly expressions over one large file
+    would keep one core busy. Tables of many files, and all large ones, are returned unchanged.
+    """
+    if df.rdd.getNumPartitions() >= df.sparkSession.sparkContext.defaultParallelism:
+        return df
+    return df.repartition(F.xxhash64(*df.columns))
+
+
 def heavy_keys(df: DataFrame, key: str, parts: int) -> list:
     """Values of ``key`` that more than one in ``parts`` rows have, so fewer than ``parts`` of them."""
     known = df.select(key).where(F.col(key).isNotNull())

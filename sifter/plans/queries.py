@@ -166,8 +166,9 @@ def product_daily(spark: SparkSession, folder: str) -> DataFrame:
 def product_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Product league table: list price, units, revenue share, rank, growth and best region."""
     run = retail_run(spark, folder)
-    daily = materialize(reports.product_daily(*_tx_fr(run)))
-    return reports.product_performance(daily, run.silver("transactions"))
+    tx = materialize(run.silver("transactions"))
+    daily = materialize(reports.product_daily(tx, run.silver("franchises")))
+    return reports.product_performance(daily, tx)
 
 
 def payment_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -244,7 +245,7 @@ def late_sales(spark: SparkSession, folder: str) -> DataFrame:
 def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per sale day, silver revenue against every daily report built from it."""
     run = retail_run(spark, folder)
-    tx, fr = _tx_fr(run)
+    tx, fr = materialize(run.silver("transactions")), run.silver("franchises")
     return analysis.revenue_reconciliation(
         tx,
         fr,
@@ -313,20 +314,20 @@ def rule_metrics_by_commit(spark: SparkSession, folder: str) -> DataFrame:
 
 def dq_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Failures per entity, rule and severity: quarantine rows and warnings on silver rows."""
-    run = retail_run(spark, folder)
+    run = retail_run(spark, folder, store_checked=True)
     return monitoring.dq_rules(run.quarantine, run.silver_tables())
 
 
 def dq_entities(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts reconciled across bronze, silver and quarantine per entity."""
-    run = retail_run(spark, folder)
+    run = retail_run(spark, folder, store_checked=True)
     return monitoring.dq_entities(run.bronze_tables(), run.silver_tables(), run.quarantine)
 
 
 def report_expectations(spark: SparkSession, folder: str) -> DataFrame:
     """Violations of the checks attached to the reports and the action each takes."""
-    run = retail_run(spark, folder)
-    tx, fr = _tx_fr(run)
+    run = retail_run(spark, folder, store_checked=True)
+    tx, fr = materialize(run.silver("transactions")), run.silver("franchises")
     daily = materialize(reports.franchise_daily(tx, fr, gate=False))
     perf = reports.franchise_performance(daily, fr, run.silver("suppliers"), gate=False)
     entities = monitoring.dq_entities(run.bronze_tables(), run.silver_tables(), run.quarantine)
@@ -364,7 +365,7 @@ def quarantine_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """Per quarantined key, whether and when a valid version reached silver."""
-    run = retail_run(spark, folder)
+    run = retail_run(spark, folder, store_checked=True)
     return monitoring.quarantine_resolution(run.quarantine, run.silver_tables())
 
 

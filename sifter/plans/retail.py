@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sifter.operators.relational import DEFAULT_BROADCAST_ROWS, union_tagged
+from sifter.operators.relational import DEFAULT_BROADCAST_ROWS, materialize, spread_out, union_tagged
 from sifter.plans.entities import (
     SPECS,
     UPDATE_ORDER,
@@ -51,7 +51,9 @@ class RetailRun:
 
     ``now`` is the run clock: it bounds the time rules, stamps ``quarantined_at`` and, unless
     ``ingested_at`` is given, stamps bronze rows as ``_ingested_at``. ``specs`` may override an
-    entity, e.g. to redact a column before fingerprinting.
+    entity, e.g. to redact a column before fingerprinting. The silver tables of entities that others
+    refer to are stored when they are first needed. With ``store_checked`` the checked rows of every
+    entity are, for reports that read valid and rejected rows alike.
     """
 
     def __init__(
@@ -61,8 +63,10 @@ class RetailRun:
         ingested_at: datetime | str | Column | None = None,
         specs: Mapping[str, EntitySpec] | None = None,
         max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+        store_checked: bool = False,
     ):
         self.raw = dict(raw)
+        self.store_checked = store_checked
         self.now = clock(now)
         self.ingested_at = ingested_at
         self.specs = {**SPECS, **(specs or {})}
@@ -90,8 +94,12 @@ class RetailRun:
         if entity not in self._curated:
             spec = self.specs[entity]
             lookups = {name: self.silver(name) for name in spec.lookups}
-            checked = check_entity(self.bronze(entity), spec, self.now, lookups, self.max_broadcast_rows)
+            checked = check_entity(spread_out(self.bronze(entity)), spec, self.now, lookups, self.max_broadcast_rows)
+            if self.store_checked:
+                checked = materialize(checked)
             silver = current_rows(valid_versions(checked, spec), spec)
+            if any(entity in other.lookups for other in self.specs.values()):
+                silver = materialize(silver)
             self._curated[entity] = Curation(checked, silver, rejects(checked, spec, self.now))
         return self._curated[entity]
 
