@@ -9,22 +9,26 @@ proportional to the number of possible cuts.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 from sifter.llm.batches import annotate
 from sifter.llm.bytepairs import IRREGULAR, PATTERN, BytePairs, PieceCache
 
 SENTENCE_PENALTY = 2
 WORD_PENALTY = 16
-CLOSE_CUTS = 16
 # Longest stretch without a possible cut; longer sentences may also be cut at this distance.
 LONGEST_GAP = 64
+# The quick encoder runs out of stack on runs of several hundred thousand white-space characters.
+LONG_GAP = 10_000
+GAP = re.compile(rf"\s{{{LONG_GAP}}}")
 # Documents are collected until they hold this many tokens, then cut; it bounds a task's memory.
 BLOCK_TOKENS = 1 << 20
 
@@ -41,9 +45,19 @@ class Encoder:
         self.spaced = pairs.flags(lambda token: token[:1] == b" ")
         self.closing = pairs.flags(lambda token: token.rstrip(b"\"')")[-1:] in (b".", b"!", b"?", b"\n"))
         self.pieces = PieceCache(self._each, self._spaced)
+        self.vocabulary_file = vocabulary_file
+
+    @cached_property
+    def for_long_gaps(self) -> Tokenizer:
+        return Tokenizer.from_file(self.vocabulary_file)
+
+    def _ids(self, text: str) -> list[int]:
+        if len(text) > LONG_GAP and GAP.search(text):
+            return self.for_long_gaps.encode(text, add_special_tokens=False).ids
+        return self.encoding.encode(text, allowed_special="all")
 
     def _each(self, texts: list[str]) -> list[bytes]:
-        return [np.array(self.encoding.encode(t, allowed_special="all"), "<u4").tobytes() for t in texts]
+        return [np.array(self._ids(t), "<u4").tobytes() for t in texts]
 
     def _spaced(self, text: str) -> list[bytes]:
         ids = np.array(self.encoding.encode_ordinary(text), "<u4")
@@ -91,11 +105,8 @@ def best_cuts(positions: Sequence[int], penalties: Sequence[float], length: int)
 def possible_cuts(sentences: np.ndarray, ends: np.ndarray, gap: int) -> tuple[list[int], list[float]]:
     """Positions where the line may be cut, with their penalties.
 
-    ``sentences`` and ``ends`` are the positions after sentences and documents. Of sentences that
-    end within the same ``CLOSE_CUTS`` tokens, the last one counts.
+    ``sentences`` and ``ends`` are the positions after sentences and documents.
     """
-    slot = sentences // CLOSE_CUTS
-    sentences = sentences[np.r_[slot[1:] != slot[:-1], np.ones(min(len(slot), 1), bool)]]
     at = np.union1d(np.r_[0, ends], sentences)
     room = np.diff(at)
     extra = (room - 1) // gap

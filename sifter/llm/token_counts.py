@@ -2,11 +2,13 @@
 
 Many words are merged at the same time: they lie one after the other in one numpy array of
 symbols, and in each step every word merges all occurrences of its own lowest-ranked pair. What
-is left when no pair can be merged are the tokens.
+is left when no pair can be merged are the tokens. A very long word needs thousands of steps, so its
+pairs are kept by rank and each step touches only those it merges.
 """
 
 from __future__ import annotations
 
+import heapq
 from functools import lru_cache
 
 import numpy as np
@@ -46,6 +48,61 @@ def merged_lengths(words: list[bytes], pairs: BytePairs) -> np.ndarray:
     return counts
 
 
+# Words of more bytes are merged one by one.
+LONG_WORD = 500
+
+
+def merged_length(word: bytes, pairs: BytePairs) -> int:
+    """Number of tokens of one long word, in time that grows with its length alone."""
+    keys, ranks, made = pairs.merges
+    symbols = pairs.byte_ids[np.frombuffer(word, np.uint8)].astype(np.int64)
+    n = len(symbols)
+    after, before, alive = np.arange(1, n + 1), np.arange(-1, n - 1), np.ones(n, bool)
+    waiting: dict[int, list[np.ndarray]] = {}
+    queue: list[int] = []
+
+    def found(left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs starting at ``left`` that can be merged, and their places among the merges."""
+        pair = symbols[left] * pairs.size + symbols[after[left]]
+        at = np.minimum(np.searchsorted(keys, pair), len(keys) - 1)
+        known = keys[at] == pair
+        return left[known], at[known]
+
+    def add(left: np.ndarray) -> None:
+        left, at = found(left)
+        order = np.argsort(ranks[at], kind="stable")
+        left, rank = left[order], ranks[at[order]]
+        cuts = np.flatnonzero(np.diff(rank)) + 1
+        for same, r in zip(np.split(left, cuts), rank[np.r_[0, cuts]].tolist() if len(rank) else [], strict=False):
+            if r not in waiting:
+                waiting[r] = []
+                heapq.heappush(queue, r)
+            waiting[r].append(same)
+
+    add(np.arange(n - 1))
+    while queue:
+        rank = heapq.heappop(queue)
+        left = np.unique(np.concatenate(waiting.pop(rank)))
+        left = left[alive[left]]
+        left, at = found(left[after[left] < n])
+        still = ranks[at] == rank
+        left, at = left[still], at[still]
+        if not len(left):
+            continue
+        # In a run such as "aaaa" every second pair overlaps the one before it.
+        chained = np.r_[False, after[left[:-1]] == left[1:]]
+        run = np.maximum.accumulate(np.where(chained, 0, np.arange(len(left))))
+        merge = (np.arange(len(left)) - run) % 2 == 0
+        left, at = left[merge], at[merge]
+        right = after[left]
+        symbols[left], alive[right], after[left] = made[at], False, after[right]
+        inner = after[left] < n
+        before[after[left][inner]] = left[inner]
+        starts = np.union1d(left[inner], before[left][before[left] >= 0])
+        add(starts)
+    return int(alive.sum())
+
+
 class TokenCounter:
     """Counts the tokens of texts; special strings inside a text count as one token each."""
 
@@ -55,8 +112,13 @@ class TokenCounter:
 
     def _lengths(self, words: list[str]) -> list[int]:
         different = list(dict.fromkeys(words))
-        counts = merged_lengths([w.encode() for w in different], self.pairs).tolist()
-        return list(map(dict(zip(different, counts, strict=True)).__getitem__, words))
+        encoded = {w: w.encode() for w in different}
+        short = [w for w in different if len(encoded[w]) <= LONG_WORD]
+        counts = dict(zip(short, merged_lengths([encoded[w] for w in short], self.pairs).tolist(), strict=True))
+        for word in different if len(short) < len(different) else ():
+            if word not in counts:
+                counts[word] = merged_length(encoded[word], self.pairs)
+        return list(map(counts.__getitem__, words))
 
     def _each(self, texts: list[str]) -> list[int]:
         words = [pre_tokens(t) for t in texts]

@@ -15,6 +15,7 @@ from sifter.llm.tables import stored
 CALLS = "array<struct<id:string,name:string,arguments:string>>"
 # An argument of this form stands for the result of the call whose id it names.
 REFERENCE = r'"\$result:([^"]+)"'
+WHOLE_REFERENCE = r"^\$result:."
 
 
 def json_type(value: Column) -> Column:
@@ -43,9 +44,16 @@ def _levels(calls: DataFrame) -> DataFrame:
     References are resolved level by level; calls in a circle, or with an unknown reference, never
     get a level.
     """
-    ids = calls.groupBy("conv_id", "call_id").agg(F.min("key").alias("needed"))
-    needs = calls.select("conv_id", "key", F.explode(F.array_distinct("references")).alias("call_id"))
-    needs = stored(needs.join(ids, ["conv_id", "call_id"], "left").select("key", "needed"), "references")
+    place = ["conv_id", "turn", "position"]
+    no_key = F.lit(None).cast("bigint")
+    referring = calls.select(*place, F.explode(F.array_distinct("references")).alias("call_id"), "key", no_key.alias("called"))
+    called = calls.select(*place, "call_id", no_key.alias("key"), F.col("key").alias("called"))
+    # A reference stands just before its own call, so it never means that one while there is an earlier one.
+    line = Window.partitionBy("conv_id", "call_id").orderBy("turn", "position", F.col("called").isNotNull(), "key", "called")
+    earlier = F.last("called", ignorenulls=True).over(line.rowsBetween(Window.unboundedPreceding, -1))
+    later = F.first("called", ignorenulls=True).over(line.rowsBetween(1, Window.unboundedFollowing))
+    needs = referring.union(called).withColumn("needed", F.coalesce(earlier, later)).where("key is not null")
+    needs = stored(needs.select("key", "needed"), "references")
     waiting = needs.select("key").distinct()
     done = stored(needs.select(F.col("needed").alias("key")).distinct().join(waiting, "key", "left_anti").select("key", F.lit(0).alias("level")), "levels")
     level = 0
@@ -70,7 +78,8 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     Returned are ``conv_id``, ``level``, ``turn`` and ``position``, by which the calls of a
     conversation sort into an order that respects references, ``call_id``, ``tool``, ``problems``
     (sorted names, empty for a valid call) and ``record``: JSON with sorted keys and no spaces.
-    If an id is used again, the n-th call belongs to the n-th result. NULL or malformed
+    If an id is used again, the n-th call belongs to the n-th result, and a reference means the
+    nearest earlier call, else the next later one. References fit every type. NULL or malformed
     ``tool_calls`` hold no calls; results without a call are left out.
     """
     listed = messages.select("conv_id", "turn", F.posexplode(F.from_json("tool_calls", CALLS)).alias("position", "call"))
@@ -91,9 +100,12 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     )
     parsed = calls.select("key", F.try_parse_json("arguments").alias("v")).where(F.schema_of_variant("v").startswith("OBJECT"))
     entries = calls.sparkSession.tvf.variant_explode(F.col("v").outer()).toDF("pos", "parameter", "value")
-    given = parsed.lateralJoin(entries).select("key", "parameter", json_type(F.col("value")).alias("given"))
+    refers = F.coalesce(F.try_variant_get("value", "$", "string").rlike(WHOLE_REFERENCE), F.lit(False))
+    given = parsed.lateralJoin(entries).select(
+        "key", "parameter", json_type(F.col("value")).alias("given"), refers.alias("refers")
+    )
     wanted = calls.select("key", "tool").join(tools, "tool")
-    fits = (F.col("given") == F.col("type")) | ((F.col("given") == "integer") & (F.col("type") == "number"))
+    fits = F.col("refers") | (F.col("given") == F.col("type")) | ((F.col("given") == "integer") & (F.col("type") == "number"))
     checked = wanted.join(given, ["key", "parameter"], "full").groupBy("key").agg(
         F.max(F.col("tool").isNotNull()).alias("known"),
         F.max(F.col("required") & F.col("given").isNull() & F.col("parameter").isNotNull()).alias("missing"),

@@ -106,7 +106,34 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert rows["b"].record == '{"arguments":{"x":2,"y":"$result:a"},"id":"b","name":"add","result":"fine"}'
     assert rows["a"].problems == rows["b"].problems == []
     assert rows["c"].problems == ["malformed_arguments", "no_result", "unknown_tool"]
-    assert rows["d"].problems == ["unexpected_argument", "unresolved_reference", "wrong_type"]
+    assert rows["d"].problems == ["unexpected_argument", "unresolved_reference"]
+
+
+def test_references_mean_the_nearest_earlier_call(spark):
+    """Made-up conversations in which few ids are used again and again."""
+    pick, messages, expected = random.Random(6), [], {}
+    for conv in range(30):
+        calls = [(turn, pick.choice("abc"), pick.choice(["a", "b", "c", "d", None])) for turn in range(8)]
+        needed = {}
+        for turn, own, ref in calls:
+            body = {"x": f"$result:{ref}"} if ref else {"x": 1}
+            messages.append((conv, turn, "assistant", None, json.dumps([{"id": own, "name": "add", "arguments": json.dumps(body)}]), None))
+            same = [t for t, other, _ in calls if other == ref]
+            needed[turn] = max((t for t in same if t < turn), default=min(same, default=-1)) if ref else None
+        for turn in needed:
+            path, level = turn, 0
+            while level is not None and needed[path] is not None:
+                path, level = needed[path], level + 1
+                level = None if path == -1 or level > len(calls) else level
+                if level is None:
+                    break
+            expected[conv, turn] = level
+    rows = link_tool_calls(
+        spark.createDataFrame(messages, "conv_id int, turn int, role string, text string, tool_calls string, tool_call_id string"),
+        spark.createDataFrame([("add", "x", "number", True)], "tool string, parameter string, type string, required boolean"),
+    ).collect()
+    assert {(r.conv_id, r.turn): r.level for r in rows} == expected
+    assert all(("unresolved_reference" in r.problems) == (r.level is None) and "wrong_type" not in r.problems for r in rows)
 
 
 def test_pipeline_keeps_columns_and_packs_what_is_left(spark, sf001):

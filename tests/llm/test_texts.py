@@ -77,6 +77,17 @@ def test_tokens_equal_the_tokenizer(vocabulary):
     assert [np.frombuffer(b, "<u4").tolist() for b in packing.Encoder(vocabulary)(texts)] == expected
 
 
+def test_long_words_and_gaps_equal_the_tokenizer(vocabulary):
+    pick = random.Random(9)
+    say = lambda letters, n: "".join(pick.choices(letters, k=n))
+    texts = [say("ab", 3000), "a" * 5001, say("the ing", 4000).replace(" ", ""), say("etaoin", 20_000), "x " + " " * 30_000 + "y", "é" * 3000, "." * 2001]
+    texts += [say("etaoinshrdlu", 300_000), " " * 1_000_000]
+    tokenizer = Tokenizer.from_file(vocabulary)
+    expected = [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert token_counts.TokenCounter(vocabulary)(texts) == [len(ids) for ids in expected]
+    assert [np.frombuffer(b, "<u4").tolist() for b in packing.Encoder(vocabulary)(texts)] == expected
+
+
 def test_token_counts_of_odd_rows(spark, odd_docs, vocabulary):
     rows = token_counts.count_tokens(odd_docs, vocabulary).collect()
     assert len(rows) == odd_docs.count() and (rows[0].n_bytes, rows[0].n_tokens) == (0, 0)
