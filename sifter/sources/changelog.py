@@ -55,7 +55,7 @@ ENTITIES = ("suppliers", "franchises", "customers", "transactions")
 
 @dataclass(frozen=True)
 class ChangeFeed:
-    """Where a change-log table's files live: a folder and a file-name glob inside it."""
+    """Where a change-log table's files live: a folder (or pattern) and a file-name glob inside it."""
 
     entity: str
     folder: str
@@ -68,7 +68,8 @@ class ChangeFeed:
 
 def table_feeds(folder: str) -> dict[str, ChangeFeed]:
     """Feeds for a folder holding one ``raw_<entity>.parquet`` file (or directory) per entity."""
-    return {e: ChangeFeed(e, folder, f"raw_{e}.parquet") for e in ENTITIES}
+    # A pattern that fits one name lets a stream read a file and a directory of files alike.
+    return {e: ChangeFeed(e, f"{folder}/raw_{e}.parquet*") for e in ENTITIES}
 
 
 def read_feed(spark: SparkSession, feed: ChangeFeed) -> DataFrame:
