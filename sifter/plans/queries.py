@@ -15,8 +15,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sifter.plans import analysis, history, lineage, monitoring, planning, reports
-from sifter.plans.entities import SPECS, UPDATE_ORDER, curate_entity as curate_with_spec
+from sifter.plans import analysis, history, lineage, monitoring, planning, reports, rule_preview, segments
+from sifter.plans.entities import PAYMENT_METHODS, SPECS, UPDATE_ORDER, curate_entity as curate_with_spec
 from sifter.operators.relational import materialize
 from sifter.plans.retail import RetailRun
 from sifter.session import ensure_utc, new_root
@@ -221,6 +221,20 @@ def customer_summary(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.customer_summary(run.silver("transactions"), run.silver("customers"))
 
 
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Loyalty customers with sales in five segments by recency, frequency and revenue."""
+    run = retail_run(spark, folder)
+    summary = analysis.customer_summary(run.silver("transactions"), run.silver("customers"))
+    found = segments.segment_customers(summary, run.now)
+    return found.select("customer_id", "segment", "transactions", "revenue", "last_sale_ts")
+
+
+def preview_rule_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Each shop's sales, revenue and rank now and if cash were accepted."""
+    accepted = rule_preview.accepting_payment(*PAYMENT_METHODS, "CASH")
+    return rule_preview.preview_rule_change(retail_run(spark, folder), accepted)
+
+
 def product_price_range(spark: SparkSession, folder: str) -> DataFrame:
     """Lowest and highest unit price, distinct prices, sales and revenue per product."""
     return analysis.product_price_range(retail_run(spark, folder).silver("transactions"))
