@@ -25,8 +25,10 @@ from sifter.llm.tables import stored
 # Lines that the rolling hash covers, and the average number of lines between two cuts.
 ROLLING_LINES = 2
 CUT_EVERY = 4
-# Words from which on any run of lines is compared; shorter chunks need two lines with words.
+# Words from which on any run of lines is compared.
 RUN_WORDS = 50
+# Words that a shorter chunk needs: a few short lines can be alike by chance.
+CHUNK_WORDS = 10
 # Bits of the filter that picks the blocks whose texts are compared; a fuller one only picks more.
 FILTER_BITS = 1 << 26
 
@@ -37,7 +39,7 @@ def chunks(lines: list[str], words: list[int]) -> set[tuple[int, int]]:
     start, recent = 0, []
 
     def close(stop: int) -> None:
-        if sum(1 for n in words[start:stop] if n) >= 2:
+        if sum(1 for n in words[start:stop] if n) >= 2 and sum(words[start:stop]) >= CHUNK_WORDS:
             out.add((start, stop))
 
     for i, line in enumerate(lines):
@@ -97,7 +99,7 @@ def remove_repeated_chunks(
 
     The first occurrence, by id and position, stays, except for lines that also repeat an earlier
     block; so every line stays at least once. Rows that agree in id and text count as one
-    document and stay alike. A text that consists of repeated blocks becomes empty; NULL stays
+    document and stay alike. Chunks of fewer than ``CHUNK_WORDS`` words always stay. A text that consists of repeated blocks becomes empty; NULL stays
     NULL. All other columns are kept, also one named ``removed_lines``, which then is replaced.
     """
     columns = [c for c in docs.columns if c != "removed_lines"]

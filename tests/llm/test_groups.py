@@ -73,6 +73,22 @@ def test_shared_passages_of_short_lines_are_removed(spark):
     assert {r.doc_id: (r.text.split("\n"), r.removed_lines) for r in out} == own
 
 
+def test_few_short_words_alike_by_chance_stay(spark):
+    end = "\nYes indeed.\nAnd so on."
+    texts = [" ".join(f"w{i}x{j}" for j in range(60)) + end for i in range(5)]
+    out = remove_repeated_chunks(spark.createDataFrame([*enumerate(texts)], "doc_id int, text string")).collect()
+    assert {r.doc_id: (r.text, r.removed_lines) for r in out} == {i: (t, 0) for i, t in enumerate(texts)}
+
+
+def test_line_stage_keeps_columns_of_clashing_names(spark):
+    block = "\n".join(" ".join(f"word{i}x{j}" for j in range(20)) for i in range(4))
+    rows = [(1, block, 7, "a", 0), (2, f"own line\n{block}", 8, "b", 0), (3, None, None, None, None), (4, block, 9, "c", 0)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, removed_lines int, row string, n_chars int")
+    out = corpus_pipeline.without_repeated_lines(spark, docs, "")
+    assert out.columns == docs.columns
+    assert {tuple(r) for r in out.collect()} == {rows[0], (2, "own line", 8, "b", 8), rows[2]}
+
+
 def test_lines_repeated_within_a_text_stay_once(spark):
     text = "\n".join(["one line of five words"] * 35)
     row = remove_repeated_chunks(spark.createDataFrame([(1, text)], "doc_id int, text string")).first()
