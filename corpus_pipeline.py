@@ -6,7 +6,7 @@ the same columns; the last one returns the packed pieces.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sifter.llm.decontamination import find_test_items
@@ -26,12 +26,19 @@ def passing_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without line chunks that an earlier one has; those with nothing else go."""
-    cut = remove_repeated_chunks(docs)
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    rows = docs.select("doc_id", "text", F.struct(F.lit(True), *others).alias("others"))
+    cut = remove_repeated_chunks(rows)
     changed = F.col("removed_lines") > 0
     left = cut.where(~changed | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    if "n_chars" in docs.columns:
-        left = left.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")))
-    return left.select(docs.columns)
+
+    def column(name: str) -> Column:
+        if name in ("doc_id", "text"):
+            return F.col(name)
+        kept = F.col("others")[name]
+        return F.when(changed, F.length("text")).otherwise(kept).alias(name) if name == "n_chars" else kept.alias(name)
+
+    return left.select(*map(column, docs.columns))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
