@@ -105,7 +105,8 @@ def near_fingerprints(fingerprints: DataFrame, max_distance: int, segment_count:
     for i, (mask, _, radius) in enumerate(parts):
         first_found = first_found & ((F.col("segment") != i) | ~earlier)
         earlier = earlier | (F.bit_count(differ.bitwiseAND(F.lit(_signed(mask)))) <= radius)
-    left, right = keyed(probes, "a"), keyed(table, "b")
+    # Spark takes the exploded rows for no more than the table they come from, and would broadcast them.
+    left, right = keyed(probes, "a").hint("merge"), keyed(table, "b")
     matches = left.join(
         right,
         (left["segment"] == right["segment"]) & (left["value"] == right["value"]) & (F.col("a") < F.col("b"))

@@ -27,6 +27,12 @@ def test_all_near_fingerprints_are_found(spark):
         assert sum(r for *_, r in segments(distance, 3)) == distance - len(segments(distance, 3)) + 1
 
 
+def test_near_fingerprints_do_not_pass_through_one_process(spark):
+    table = spark.range(10).withColumnRenamed("id", "fingerprint")
+    plan = near_fingerprints(table, 4)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_paths_stars_and_circles(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 140)] + [(200, 201), (201, 202), (202, 200), (7, 7)]
     roots = {r.node: r.root for r in components(spark.createDataFrame(links, "a bigint, b bigint").repartition(5)).collect()}
